@@ -115,6 +115,21 @@ SNAP_TO_TENTH_DEGREE_SQL = f"""
 SELECT *, {snap_sql('LAT', 1)} AS "1r_lat", {snap_sql('LONG', 1)} AS "1r_lon"
 FROM met_obs WHERE {valid_sql('LAT', 'LONG')}
 """
+
+
+def _enriched_sql(table: str, lat: str, lon: str) -> str:
+    return f"""
+SELECT *, {snap_sql(lat, 0)} AS r_lat, {snap_sql(lon, 0)} AS r_lon,
+       {snap_sql(lat, 1)} AS "1r_lat", {snap_sql(lon, 1)} AS "1r_lon"
+FROM {table} WHERE {valid_sql(lat, lon)}
+"""
+
+
+# Valid rows of each dataset with both grid resolutions, as the ingests publish them.
+SNAP_ENRICHED_WEATHER_SQL = _enriched_sql("met_obs", "LAT", "LONG")
+SNAP_ENRICHED_MICROPLASTIC_SQL = _enriched_sql("mp_samples", "Latitude", "Longitude")
+SNAP_ENRICHED_OCEAN_SQL = _enriched_sql("osu_readings", "Latitude", "Longitude")
+
 SWAP_COORDINATES_SQL = """
 SELECT sample_id, sample_code, platform_code, sampled_at, Longitude AS Latitude, Latitude AS Longitude,
        lab_batch, volume_l, particles_per_m3, fibre_count, fragment_count, polymers, analysed_at, notes

@@ -53,7 +53,7 @@ def require_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
-    return spark.catalog.tableExists(_check_table(table), check_namespace(namespace))
+    return spark.catalog.tableExists(f"{check_namespace(namespace)}.{_check_table(table)}")
 
 
 def write_table_overwrite(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +29,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def new_namespace(purpose: str) -> str:
     """A fresh namespace name for one run of a job."""
     return f"seagrid_{purpose}_{uuid.uuid4().hex[:10]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage of an iteratively built DataFrame.
+
+    Uses a reliable checkpoint when the context has a checkpoint folder, and
+    otherwise writes the rows as Parquet under the shared root and reads them back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -134,6 +134,13 @@ def combined_grid_cells_job(spark: SparkSession, root: str) -> DataFrame:
     return combined_grid_cells(tables.met_obs(spark, root), tables.mp_samples(spark, root), tables.osu_readings(spark, root))
 
 
+# Valid weather rows per 1° cell: the final state of the live cell-count stream.
+STREAM_CELL_COUNTS_SQL = f"""
+SELECT {snap_sql('LAT', 0)} AS cell_lat, {snap_sql('LONG', 0)} AS cell_lon, count(*) AS n_obs
+FROM met_obs WHERE {valid_sql('LAT', 'LONG')} GROUP BY 1, 2
+"""
+
+
 def monthly_cell_observation_counts(df: DataFrame, lat: str = "LAT", lon: str = "LONG", ts: str = "obs_time") -> DataFrame:
     """Valid observations and distinct reporting platforms per 1° cell and UTC calendar month."""
     rows = filter_valid_positions(df, lat, lon).where(F.col(ts).isNotNull())

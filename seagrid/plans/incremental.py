@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from seagrid.plans.datasets import MET, DatasetSpec
 from seagrid.plans.ingest import enrich, prepare
-from seagrid.plans.workspace import new_work_dir
+from seagrid.plans.workspace import new_work_dir, path_exists
 from seagrid.sources import tables
 
 LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("run_id", T.StringType())])
@@ -30,13 +30,7 @@ class FileLoader:
         self.spark, self.base, self.spec, self.file_col = spark, base.rstrip("/"), spec, file_col
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return False
-            raise
+        return path_exists(self.spark, path)
 
     def loaded_files(self) -> DataFrame:
         log = f"{self.base}/log"

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seagrid.plans.workspace import path_exists
+
 _COMMITS = T.StructType([T.StructField("committed_batch", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
@@ -22,17 +24,10 @@ class BatchStore:
         self.spark, self.base = spark, base.rstrip("/")
 
     def _read_or_none(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            df = reader.parquet(path)
-            df.limit(0).collect()
-            return df
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+        if not path_exists(self.spark, path):
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def committed(self) -> DataFrame:
         df = self._read_or_none(f"{self.base}/commits", _COMMITS)

@@ -23,9 +23,13 @@ _BUCKET = "_seq_bucket"
 
 
 def latest_per_key(df: DataFrame, key: str = "obs_id", version: str = "received_at") -> DataFrame:
-    """One row per key: the row with the greatest version (a partially aggregated max_by)."""
+    """One row per key: the row with the greatest version (a partially aggregated max_by).
+
+    The version is wrapped in a struct so that a key whose versions are all
+    null still yields its row.
+    """
     cols = df.columns
-    row = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_row")
+    row = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col(version))).alias("_row")
     return df.groupBy(key).agg(row).select("_row.*")
 
 

@@ -9,7 +9,7 @@ import datetime
 import math
 import re
 
-from seagrid.operators.uploads import header_drift, list_readable_upload_files
+from seagrid.operators.uploads import delivered_file_audit, header_drift, list_readable_upload_files
 from seagrid.plans.merges import merge_redeliveries
 from seagrid.sources import tables
 from seagrid.sources.uploads import EXPECTED_HEADERS, parse_uploads, rejected_uploads
@@ -152,3 +152,13 @@ def test_redelivery_merge(spark, odd):
     assert rows[99]["volume_l"] is None and rows[99]["particles_per_m3"] == 2.5
     again = merge_redeliveries(merged, _lines(spark))
     assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
+
+
+def test_delivered_file_audit(spark):
+    got = {r["file_path"]: tuple(r)[2:] for r in delivered_file_audit(_lines(spark)).collect()}
+    assert got == {
+        "incoming/met/a.csv": ("same", 5, 2, 2, 1),
+        "incoming/met/b.txt": ("changed", 1, 1, 0, 0),
+        "incoming/met/header_only.csv": ("same", 0, 0, 0, 0),
+        "incoming/mp/m.csv": ("same", 3, 3, 0, 0),
+    }

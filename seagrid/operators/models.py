@@ -151,7 +151,7 @@ def sensor_anomaly_scores(met: DataFrame, threshold: float = ANOMALY_THRESHOLD)
     of each sensor over its own messages (latest receipt per obs_id), from
     approximate percentiles. Missing values do not score.
     """
-    rows = latest_per_key(met, "obs_id", "received_at")
+    rows = latest_per_key(met.select("obs_id", "received_at", "platform_code", "obs_time", *ANOMALY_SENSORS), "obs_id", "received_at")
     vals = {s: number_or_null(s) for s in ANOMALY_SENSORS}
     med = rows.groupBy("platform_code").agg(
         *[F.percentile_approx(v, 0.5, 10000).alias(f"med_{s}") for s, v in vals.items()]

@@ -27,9 +27,14 @@ SIZE_CLASSES = [
 ]
 
 
-def distinct_particles(particles: DataFrame) -> DataFrame:
-    """One row per particle_id (rows sharing it are copies)."""
-    return particles.dropDuplicates(["particle_id"])
+def distinct_particles(particles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per particle (rows sharing a particle_id are copies), with only `columns` read.
+
+    A hash distinct over the needed columns: map tasks drop their own copies
+    before the shuffle.
+    """
+    cols = list(dict.fromkeys(["particle_id"] + (columns or particles.columns)))
+    return particles.select(*cols).distinct()
 
 
 def normalized_polymer_counts(samples: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def polymer_mix_per_cell(particles: DataFrame, samples: DataFrame) -> DataFrame:
     cells = filter_valid_positions(samples, "Latitude", "Longitude").select(
         "sample_id", snap("Latitude", 0).alias("cell_lat"), snap("Longitude", 0).alias("cell_lon")
     )
-    parts = distinct_particles(particles).select("sample_id", polymer_label("polymer").alias("polymer"))
+    parts = distinct_particles(particles, ["sample_id", "polymer"]).select("sample_id", polymer_label("polymer").alias("polymer"))
     counts = parts.join(cells, "sample_id").groupBy("cell_lat", "cell_lon", "polymer").agg(
         F.count(F.lit(1)).alias("n_particles")
     )
@@ -124,7 +129,7 @@ def size_class(c) -> F.Column:
 def particle_size_histogram(particles: DataFrame) -> DataFrame:
     """Particles per shape and fixed length class."""
     length = F.col("length_um")
-    rows = distinct_particles(particles).where(length.isNotNull() & ~F.isnan(length))
+    rows = distinct_particles(particles, ["shape", "length_um"]).where(length.isNotNull() & ~F.isnan(length))
     return rows.groupBy(F.lower(F.trim("shape")).alias("shape"), size_class("length_um").alias("size_class")).agg(
         F.count(F.lit(1)).alias("n_particles")
     )

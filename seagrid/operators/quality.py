@@ -67,13 +67,13 @@ FROM osu_readings
 OSU_SENSOR_RANGE_FLAGS_SQL = _osu_flags_sql()
 
 
-def deduplicate_messages(met: DataFrame, key=("obs_id", "received_at")) -> DataFrame:
-    """Exact repeats removed; corrections (same id, other receipt time) stay.
+def deduplicate_messages(met: DataFrame) -> DataFrame:
+    """Exact repeats removed (nulls and NaN compare equal); corrections with another receipt time stay.
 
-    Rows equal in (obs_id, received_at) are copies, so deduplicating on that
-    key equals a full-row distinct while shuffling only one row per key and task.
+    A hash distinct over all columns: every map task drops its own copies
+    before the shuffle.
     """
-    return met.dropDuplicates(list(key)).select(*met.columns)
+    return met.distinct()
 
 
 def deduplicate_met_messages_job(spark: SparkSession, root: str) -> DataFrame:

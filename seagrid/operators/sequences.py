@@ -23,14 +23,14 @@ _BUCKET = "_seq_bucket"
 
 
 def latest_per_key(df: DataFrame, key: str = "obs_id", version: str = "received_at") -> DataFrame:
-    """One row per key: the row with the greatest version (a partially aggregated max_by).
+    """One row per key: the row with the greatest version.
 
-    The version is wrapped in a struct so that a key whose versions are all
-    null still yields its row.
+    Planned as a rank filter, which Spark runs as a partial top-1 per key in
+    every map task before the shuffle; only the columns of `df` are read.
+    Rows of a key with equal versions must be copies of each other.
     """
-    cols = df.columns
-    row = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col(version))).alias("_row")
-    return df.groupBy(key).agg(row).select("_row.*")
+    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
+    return df.withColumn("_seq_rank", F.row_number().over(w)).where(F.col("_seq_rank") == 1).drop("_seq_rank")
 
 
 def with_previous(
@@ -44,21 +44,23 @@ def with_previous(
     """Add `prefix + c` for each carried column c, taken from the previous row of the same key.
 
     Rows are ordered by `order`, whose first column is a timestamp that must not
-    be null; the first row of each key gets nulls.
+    be null; the first row of each key gets nulls. The bucketed window runs
+    once; the last row of every (key, bucket) is taken from that same window
+    and handed to the next non-empty bucket through a small per-bucket table.
     """
     ts = order[0]
-    b = df.withColumn(_BUCKET, epoch_bucket(ts, bucket_micros))
-    ordered = [F.col(c).asc() for c in order]
-    w_in = Window.partitionBy(key, _BUCKET).orderBy(*ordered)
+    w_in = Window.partitionBy(key, _BUCKET).orderBy(*[F.col(c).asc() for c in order])
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    b = b.withColumn("_seq_prev", F.lag(packed).over(w_in))
-    sort_key = F.struct(*[F.col(c) for c in order])
-    last = b.groupBy(key, _BUCKET).agg(F.max_by(packed, sort_key).alias("_seq_last"))
+    b = df.withColumn(_BUCKET, epoch_bucket(ts, bucket_micros)).withColumns(
+        {"_seq_prev": F.lag(packed).over(w_in), "_seq_is_last": F.lead(F.lit(1)).over(w_in).isNull()}
+    )
+    last = b.where(F.col("_seq_is_last")).select(key, _BUCKET, packed.alias("_seq_last"))
     w_b = Window.partitionBy(key).orderBy(_BUCKET)
     carry_over = last.select(key, _BUCKET, F.lag("_seq_last").over(w_b).alias("_seq_before"))
     joined = b.join(carry_over, [key, _BUCKET], "left")
     prev = F.coalesce(F.col("_seq_prev"), F.col("_seq_before"))
-    return joined.withColumns({f"{prefix}{c}": prev[c] for c in carry}).drop("_seq_prev", "_seq_before", _BUCKET)
+    out = joined.withColumns({f"{prefix}{c}": prev[c] for c in carry})
+    return out.drop("_seq_prev", "_seq_before", "_seq_is_last", _BUCKET)
 
 
 def with_halo(df: DataFrame, ts: str, halo_micros: int, bucket_micros: int | None = None) -> DataFrame:

@@ -122,7 +122,7 @@ def simplify_tracks(
 
 def simplify_boat_tracks(met: DataFrame, platforms: DataFrame, legs: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Points needed to draw each race boat's per-leg track within `tolerance` degrees (x = LONG, y = LAT)."""
-    pts = assign_leg(race_boat_rows(track_points(met), platforms), legs)
+    pts = assign_leg(race_boat_rows(track_points(met, []), platforms), legs)
     pts = pts.select(*TRACK, "obs_id", "obs_time", F.col("LONG").alias("x"), F.col("LAT").alias("y"))
     return simplify_tracks(pts, tolerance).select("leg_no", "platform_code", "obs_id", "obs_time")
 

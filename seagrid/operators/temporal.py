@@ -127,7 +127,8 @@ def nearest_observation(readings: DataFrame, met: DataFrame, max_gap_micros: int
     Weather rows are reduced to the latest receipt per obs_id. Ties in |dt| go
     to the smaller obs_id. Only readings with a match are returned.
     """
-    obs = latest_per_key(met.where(F.col("obs_time").isNotNull()), "obs_id", "received_at")
+    timed = met.where(F.col("obs_time").isNotNull()).select("obs_id", "received_at", "platform_code", "obs_time", "air_temp_c")
+    obs = latest_per_key(timed, "obs_id", "received_at")
     o = obs.select(
         "platform_code",
         F.col("obs_time").alias("_ts"),
@@ -217,7 +218,7 @@ def weather_context(
         snap("Longitude", 0).alias("cell_lon"),
         micros("sampled_at").alias("_st"),
     )
-    obs = track_points(met).select(
+    obs = track_points(met, ["wind_speed_kn", "air_temp_c"]).select(
         snap("LAT", 0).alias("cell_lat"),
         snap("LONG", 0).alias("cell_lon"),
         micros("obs_time").alias("_ot"),

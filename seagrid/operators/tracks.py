@@ -31,7 +31,7 @@ def daily_distance_per_boat(met: DataFrame, platforms: DataFrame) -> DataFrame:
     A segment between consecutive points is credited to the day of its later
     point; days with points but no segment get 0.
     """
-    pts = race_boat_rows(track_points(met).select("platform_code", *_POINT), platforms)
+    pts = race_boat_rows(track_points(met, []).select("platform_code", *_POINT), platforms)
     pairs = consecutive_points(pts)
     seg = great_circle_nm("prev_LAT", "prev_LONG", "LAT", "LONG")
     return pairs.groupBy("platform_code", utc_date("obs_time").alias("obs_date")).agg(
@@ -74,7 +74,7 @@ GROUP BY 1, 2
 
 def implausible_position_jumps(met: DataFrame, max_speed_kn: float = 60.0) -> DataFrame:
     """Consecutive point pairs of a platform whose implied speed exceeds `max_speed_kn`."""
-    pairs = consecutive_points(track_points(met).select("platform_code", *_POINT))
+    pairs = consecutive_points(track_points(met, []).select("platform_code", *_POINT))
     hours = (micros("obs_time") - micros("prev_obs_time")) / F.lit(float(MICROS_PER_HOUR))
     dist = great_circle_nm("prev_LAT", "prev_LONG", "LAT", "LONG")
     out = pairs.where(F.col("obs_time") > F.col("prev_obs_time")).select(
@@ -139,7 +139,7 @@ def pressure_drop_alerts(met: DataFrame, platforms: DataFrame, drop_hpa: float =
     `hours` of each bucket copied into the next one.
     """
     p = F.col("pressure_hpa")
-    pts = race_boat_rows(track_points(met), platforms).where(p.isNotNull() & ~F.isnan(p) & (p > 0))
+    pts = race_boat_rows(track_points(met, ["pressure_hpa"]), platforms).where(p.isNotNull() & ~F.isnan(p) & (p > 0))
     pts = pts.select("platform_code", "obs_id", "obs_time", "pressure_hpa")
     span = hours * MICROS_PER_HOUR
     halo = with_halo(pts, "obs_time", span).withColumn("_t", micros("obs_time"))
@@ -184,7 +184,7 @@ def boat_track_per_leg(met: DataFrame, platforms: DataFrame, legs: DataFrame) ->
     The result row holds the whole track of a leg, as the map needs it; lists
     are built with partial aggregation and sorted once per row.
     """
-    pts = assign_leg(race_boat_rows(track_points(met).select("platform_code", *_POINT), platforms), legs)
+    pts = assign_leg(race_boat_rows(track_points(met, []).select("platform_code", *_POINT), platforms), legs)
     point = F.struct(
         F.col("obs_time").alias("obs_time"), F.col("obs_id").alias("obs_id"),
         F.col("LAT").alias("lat"), F.col("LONG").alias("lon"),

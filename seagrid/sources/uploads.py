@@ -82,11 +82,23 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+# Up to this many delivered files, the per-file header table is broadcast to the line scan.
+MAX_BROADCAST_FILES = 200_000
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines (after cleaning) with their fields and their file's header."""
+    """Non-empty data lines (after cleaning) with their fields and their file's header.
+
+    The header table has one row per file. It is broadcast when the file count,
+    checked first, is small enough; otherwise the join shuffles and Spark's
+    adaptive skew handling splits a file that holds many lines.
+    """
     body = cleaned(lines).where((F.col("line_no") > 1) & (F.col("clean") != ""))
     body = body.withColumn("fields", csv_fields("clean"))
-    return body.join(headers(lines), "file_path", "inner")
+    hdr = headers(lines)
+    if hdr.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
+        hdr = F.broadcast(hdr)
+    return body.join(hdr, "file_path", "inner")
 
 
 def field_by_name(name: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from seagrid.functions.positions import to_double, valid_position
 from seagrid.operators.positions import enrich_with_grid, filter_valid_positions, swap_coordinates
 from seagrid.plans import catalog
-from seagrid.plans.datasets import ALL_DATASETS, DatasetSpec
+from seagrid.plans.datasets import ALL_DATASETS, MET, MP, OSU, DatasetSpec
 from seagrid.sources.csv import scan_csv_directory, scan_csv_file
 
 log = logging.getLogger(__name__)
@@ -209,3 +209,46 @@ def resume_refresh(
             rows.append((spec.name, a.total_rows, a.kept_rows, a.removed_rows, True))
     schema = T.StructType(AUDIT_SCHEMA.fields + [T.StructField("rebuilt", T.BooleanType())])
     return spark.createDataFrame(rows, schema)
+
+
+def ingest_meteorological(spark: SparkSession, input_root: str, namespace: str, fmt: str = "csv") -> DataFrame:
+    """Weather folder -> valid positions -> grid columns -> met_data; returns the audit row."""
+    return audit_frame(spark, [ingest(spark, MET, input_root, namespace, fmt)])
+
+
+def ingest_microplastic(spark: SparkSession, input_root: str, namespace: str, fmt: str = "csv", swap: bool = False) -> DataFrame:
+    """Microplastic file -> valid positions -> grid columns -> mp_data; returns the audit row.
+
+    `swap=True` exchanges the coordinates of every row first, for a delivery
+    known to be transposed as a whole.
+    """
+    return audit_frame(spark, [ingest(spark, MP, input_root, namespace, fmt, swap)])
+
+
+def ingest_oceanographic(spark: SparkSession, input_root: str, namespace: str, fmt: str = "csv") -> DataFrame:
+    """Ocean-surface file -> valid positions -> grid columns -> osu_data; returns the audit row."""
+    return audit_frame(spark, [ingest(spark, OSU, input_root, namespace, fmt)])
+
+
+def reset_namespace_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reset a namespace holding a stale table, publish osu_data, and list what the namespace holds.
+
+    Returns one row per table: its name and row count (only osu_data remains).
+    """
+    from seagrid.plans.workspace import new_namespace
+
+    ns = new_namespace("reset")
+    catalog.ensure_namespace(spark, ns)
+    catalog.write_table_overwrite(spark.read.parquet(OSU.input_path(root, "parquet")).limit(1), ns, "stale_table")
+    catalog.reset_namespace(spark, ns)
+    ingest(spark, OSU, root, ns, fmt="parquet")
+    rows = [(t, catalog.read_table(spark, ns, t).count()) for t in catalog.list_tables(spark, ns)]
+    return spark.createDataFrame(rows, "table_name string, row_count long")
+
+
+# What the reset job leaves: only the freshly published ocean-surface table.
+RESET_NAMESPACE_SQL = """
+SELECT 'osu_data' AS table_name, count(*) AS row_count FROM osu_readings
+WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL AND NOT isnan(Latitude) AND NOT isnan(Longitude)
+  AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180
+"""

@@ -23,8 +23,8 @@ from seagrid.operators.positions import filter_valid_positions
 from seagrid.operators.sequences import latest_per_key
 from seagrid.sources import tables
 
-# Samples from this instant on form the last part of the race, which is scored.
-SCORING_START = "2022-04-01 00:00:00"
+# Samples from this instant (UTC) on form the last part of the race, which is scored.
+SCORING_START = "2022-04-01T00:00:00Z"
 
 
 def _unit_vector(lat: Column, lon: Column) -> list[Column]:
@@ -42,7 +42,7 @@ def concentration_features(samples: DataFrame) -> DataFrame:
             "f_ux": ux, "f_uy": uy, "f_uz": uz,
             "f_lat": F.col("Latitude"), "f_lon": F.col("Longitude"),
             "f_doy_sin": F.sin(year_angle), "f_doy_cos": F.cos(year_angle),
-            "f_hour": F.hour(F.to_utc_timestamp("sampled_at", "UTC")).cast("double"),
+            "f_hour": F.pmod(F.floor(micros("sampled_at") / F.lit(3600 * 1_000_000)), F.lit(24)).cast("double"),
             "f_volume": F.coalesce(number_or_null("volume_l"), F.lit(-1.0)),
             "f_platform": F.coalesce("platform_code", F.lit("unknown")),
             "f_batch": F.coalesce("lab_batch", F.lit("unknown")),
@@ -78,7 +78,7 @@ def predict_concentration(samples: DataFrame, scoring_start: str = SCORING_START
     """
     used = filter_valid_positions(samples, "Latitude", "Longitude").where(F.col("sampled_at").isNotNull())
     feats = concentration_features(used).withColumn("y", F.log1p(number_or_null("particles_per_m3")))
-    start = F.to_timestamp(F.lit(scoring_start))
+    start = F.lit(scoring_start).cast("timestamp")
     train = feats.where((F.col("sampled_at") < start) & F.col("y").isNotNull())
     scored = feats.where(F.col("sampled_at") >= start)
     cut = train.select(F.percentile_approx(micros("sampled_at"), 0.8, 10000).alias("c")).first()["c"]
@@ -89,11 +89,12 @@ def predict_concentration(samples: DataFrame, scoring_start: str = SCORING_START
     mae_model = _mae(model_val.transform(val_part), F.col("prediction"))
     mae_median = _mae(val_part, F.lit(median_fit))
     if mae_model is not None and mae_median is not None and mae_model < mae_median:
-        pred = _model_pipeline(max_iter, seed).fit(train).transform(scored).select("sample_id", F.col("prediction").alias("p"))
+        model = _model_pipeline(max_iter, seed).fit(train).transform(scored)
+        pred = model.select("sample_id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("p"))
     else:
-        median = train.select(F.percentile_approx("y", 0.5, 10000).alias("m")).first()["m"]
-        pred = scored.select("sample_id", F.lit(median).alias("p"))
-    return pred.select("sample_id", F.greatest(F.expm1("p"), F.lit(0.0)).alias("predicted_particles_per_m3"))
+        median = train.select(F.median(F.expm1("y")).alias("m")).first()["m"]
+        pred = scored.select("sample_id", F.lit(median).cast("double").alias("p"))
+    return pred.select("sample_id", F.col("p").alias("predicted_particles_per_m3"))
 
 
 def predict_microplastic_concentration_job(spark: SparkSession, root: str) -> DataFrame:

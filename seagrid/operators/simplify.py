@@ -41,10 +41,13 @@ def _distance(x: Column, y: Column, lo: Column, hi: Column) -> Column:
 
 
 def _finish_segment(tolerance: float):
-    """Pandas function: full recursion inside one bounded segment; returns the kept interior points."""
+    """Pandas function: full recursion inside one bounded segment; returns the kept interior points.
+
+    Times travel as epoch microseconds, which are exact and free of clock changes.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["obs_time", "obs_id"], kind="mergesort").reset_index(drop=True)
+        pdf = pdf.sort_values(["t_us", "obs_id"], kind="mergesort").reset_index(drop=True)
         x = np.concatenate([[pdf["lo_x"].iat[0]], pdf["x"].to_numpy(), [pdf["hi_x"].iat[0]]])
         y = np.concatenate([[pdf["lo_y"].iat[0]], pdf["y"].to_numpy(), [pdf["hi_y"].iat[0]]])
         keep = []
@@ -66,7 +69,7 @@ def _finish_segment(tolerance: float):
                 stack.append((i, i + 1 + m))
                 stack.append((i + 1 + m, j))
         rows = pdf.iloc[[k - 1 for k in keep]]
-        return rows[[*TRACK, "obs_id", "obs_time"]]
+        return rows[[*TRACK, "obs_id", "t_us"]]
 
     return run
 
@@ -84,7 +87,7 @@ def simplify_tracks(
         ends.select(*TRACK, F.col("hi.k.i").alias("obs_id"), F.col("hi.k.t").alias("obs_time")),
     ]
     active = pt.join(ends, TRACK).where((_key() > F.col("lo.k")) & (_key() < F.col("hi.k")))
-    out_schema = T.StructType([pt.schema[c] for c in (*TRACK, "obs_id", "obs_time")])
+    out_schema = T.StructType([pt.schema[c] for c in (*TRACK, "obs_id")] + [T.StructField("t_us", T.LongType())])
     for _ in range(max_rounds):
         active = materialize(active.withColumn("_seg", F.col("lo.k")), "track_simplify")
         dist = _distance(F.col("x"), F.col("y"), F.col("lo"), F.col("hi"))
@@ -97,13 +100,13 @@ def simplify_tracks(
             break
         small = segs.where(F.col("_n") <= local_limit).select(*TRACK, "_seg")
         local = active.join(small, [*TRACK, "_seg"], "left_semi").select(
-            *TRACK, "obs_id", "obs_time", "x", "y", "_seg",
+            *TRACK, "obs_id", F.unix_micros("obs_time").alias("t_us"), "x", "y", "_seg",
             F.col("lo.x").alias("lo_x"), F.col("lo.y").alias("lo_y"),
             F.col("hi.x").alias("hi_x"), F.col("hi.y").alias("hi_y"),
         )
-        kept.append(
-            materialize(local.groupBy(*TRACK, "_seg").applyInPandas(_finish_segment(tolerance), out_schema), "track_simplify")
-        )
+        finished = local.groupBy(*TRACK, "_seg").applyInPandas(_finish_segment(tolerance), out_schema)
+        finished = finished.select(*TRACK, "obs_id", F.timestamp_micros("t_us").alias("obs_time"))
+        kept.append(materialize(finished, "track_simplify"))
         splits = segs.where(F.col("_n") > local_limit).select(*TRACK, "_seg", F.col("_b.n").alias("_m"))
         kept.append(splits.select(*TRACK, F.col("_m.k.i").alias("obs_id"), F.col("_m.k.t").alias("obs_time")))
         k = _key()

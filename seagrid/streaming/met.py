@@ -220,18 +220,37 @@ def _first_receipt_fn():
 def start_dedupe(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Emit each obs_id once, with its earliest receipt; state is keyed by obs_id in the checkpoint.
 
-    Double columns cross the pandas state function as their exact text form,
-    because pandas cannot tell NaN from null.
+    Values cross the pandas state function in exact, zone-free forms: doubles
+    as text (pandas cannot tell NaN from null) and timestamps as epoch
+    microseconds (local wall-clock time is ambiguous around clock changes).
     """
-    doubles = [f.name for f in MET_OBS_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
-    as_text = T.StructType(
-        [T.StructField(f.name, T.StringType()) if f.name in doubles else f for f in MET_OBS_SCHEMA.fields]
+    doubles = {f.name for f in MET_OBS_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)}
+    stamps = {f.name for f in MET_OBS_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)}
+
+    def wire_type(f: T.StructField) -> T.StructField:
+        if f.name in doubles:
+            return T.StructField(f.name, T.StringType())
+        if f.name in stamps:
+            return T.StructField(f.name, T.LongType())
+        return f
+
+    wire = T.StructType([wire_type(f) for f in MET_OBS_SCHEMA.fields])
+
+    def encode(c: str):
+        if c in doubles:
+            return F.col(c).cast("string").alias(c)
+        return F.unix_micros(c).alias(c) if c in stamps else F.col(c)
+
+    def decode(c: str):
+        if c in doubles:
+            return F.col(c).cast("double").alias(c)
+        return F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)
+
+    names = MET_OBS_SCHEMA.fieldNames()
+    firsts = stream.select(*[encode(c) for c in names]).groupBy("obs_id").applyInPandasWithState(
+        _first_receipt_fn(), wire, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    encoded = stream.select(*[F.col(c).cast("string").alias(c) if c in doubles else F.col(c) for c in MET_OBS_SCHEMA.fieldNames()])
-    firsts = encoded.groupBy("obs_id").applyInPandasWithState(
-        _first_receipt_fn(), as_text, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    deduped = firsts.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c) for c in MET_OBS_SCHEMA.fieldNames()])
+    deduped = firsts.select(*[decode(c) for c in names])
     writer = deduped.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     return _run(writer.outputMode("append"), available_now)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seagrid.functions.timeparts import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_bucket, micros
+from seagrid.functions.timeparts import MICROS_PER_HOUR, epoch_bucket, micros
 
 _BUCKET = "_seq_bucket"
 
@@ -63,6 +63,11 @@ def with_previous(
     return out.drop("_seq_prev", "_seq_before", "_seq_is_last", _BUCKET)
 
 
+def default_bucket(halo_micros: int) -> int:
+    """Bucket width for a halo: four halos wide (a quarter of the rows are copied), at least an hour."""
+    return max(4 * halo_micros, MICROS_PER_HOUR)
+
+
 def with_halo(df: DataFrame, ts: str, halo_micros: int, bucket_micros: int | None = None) -> DataFrame:
     """Assign rows to epoch buckets, copying rows within `halo_micros` of a bucket's end into the next.
 
@@ -70,7 +75,7 @@ def with_halo(df: DataFrame, ts: str, halo_micros: int, bucket_micros: int | Non
     length up to `halo_micros`, evaluated per (key, bucket) over all rows, is
     then exact for the non-halo rows.
     """
-    width = bucket_micros or max(4 * halo_micros, MICROS_PER_DAY)
+    width = bucket_micros or default_bucket(halo_micros)
     if width < halo_micros:
         raise ValueError("bucket must be at least as wide as the halo")
     t = micros(ts)
@@ -86,7 +91,7 @@ def with_lead_halo(df: DataFrame, ts: str, halo_micros: int, bucket_micros: int
 
     Used for windows that look both backwards and forwards in time.
     """
-    width = bucket_micros or max(4 * halo_micros, MICROS_PER_DAY)
+    width = bucket_micros or default_bucket(halo_micros)
     if width < halo_micros:
         raise ValueError("bucket must be at least as wide as the halo")
     t = micros(ts)

@@ -17,7 +17,7 @@ from seagrid.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, epoc
 from seagrid.operators.grid import number_or_null
 from seagrid.operators.legs import track_points
 from seagrid.operators.positions import filter_valid_positions
-from seagrid.operators.sequences import bucket_col, latest_per_key, with_halo, with_lead_halo
+from seagrid.operators.sequences import bucket_col, default_bucket, latest_per_key, with_halo, with_lead_halo
 from seagrid.sources import tables
 
 
@@ -80,7 +80,7 @@ def latest_reading_before(
         F.lit(None).cast("long").alias("_rid"),
     )
     both = with_halo(r, "_ts", max_age_micros).unionByName(
-        s.withColumns({"_seq_halo": F.lit(False), "_seq_bucket": epoch_bucket("_ts", max(4 * max_age_micros, 24 * MICROS_PER_HOUR))})
+        s.withColumns({"_seq_halo": F.lit(False), "_seq_bucket": epoch_bucket("_ts", default_bucket(max_age_micros))})
     )
     w = (
         Window.partitionBy("platform_code", bucket_col())
@@ -138,7 +138,7 @@ def nearest_observation(readings: DataFrame, met: DataFrame, max_gap_micros: int
         F.lit(None).cast("long").alias("reading_id"),
         F.lit(None).cast("double").alias("sea_temp_c"),
     )
-    width = max(4 * max_gap_micros, MICROS_PER_HOUR)
+    width = default_bucket(max_gap_micros)
     r = readings.select(
         "platform_code",
         F.col("reading_time").alias("_ts"),

@@ -143,3 +143,33 @@ def test_latest_position_and_cell_counts(spark, scratch):
             if cur is None or (r[2], r[0], r[3]) > (cur[2], cur[0], cur[3]):
                 want[r[1]] = r
     assert got == {k: v[0] for k, v in want.items()}
+
+
+def test_delivered_files_are_parsed_once_across_restarts(spark, scratch):
+    from seagrid.sources.uploads import EXPECTED_HEADERS, parse_uploads
+    from seagrid.streaming import uploads as upload_stream
+
+    header = ",".join(EXPECTED_HEADERS["met"])
+    files = {
+        "a.csv": [header, "1,RB-1,2022-01-01 00:00:00,1.0,2.0,3,4,5,6,7,good", "2,RB-1,2022-01-01 01:00:00,n/a,2.0,3,4,5,6,7,"],
+        "b.txt": ["﻿" + header + "\r", "3,RB-2,2022-01-02 00:00:00,1.5,2.5,3,4,5,6,7,ok\r", "4,RB-2,bad", ""],
+        "_hidden.csv": [header, "5,RB-3,2022-01-01 00:00:00,1,1,1,1,1,1,1,x"],
+        "c.csv": [header],
+    }
+    watched = f"{scratch}/root/incoming/met"
+    os.makedirs(watched)
+    ckpt, out = f"{scratch}/ckpt", f"{scratch}/out"
+    for wave in (["a.csv", "_hidden.csv"], ["b.txt", "c.csv"]):
+        for name in wave:
+            with open(f"{watched}/{name}", "w", encoding="utf-8", newline="") as f:
+                f.write("\n".join(files[name]) + "\n")
+        upload_stream.start_upload_ingest(upload_stream.read_delivered_files(spark, f"{scratch}/root"), out, ckpt).awaitTermination()
+    upload_stream.start_upload_ingest(upload_stream.read_delivered_files(spark, f"{scratch}/root"), out, ckpt).awaitTermination()
+    got = upload_stream.parsed_rows(spark, out)
+    rows = [(f"incoming/met/{n}", i + 1, line) for n, ls in files.items() for i, line in enumerate(ls)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    want = parse_uploads(lines, "met", text_nulls=("", "n/a"))
+    assert got.count() == 3
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    rejected = upload_stream.rejected_rows(spark, out).collect()
+    assert [(r["file_path"], r["line_no"], r["reason"]) for r in rejected] == [("incoming/met/b.txt", 3, "field_count")]

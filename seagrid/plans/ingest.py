@@ -133,7 +133,9 @@ def refresh_all(spark: SparkSession, input_root: str, namespace: str, fmt: str =
     catalog.check_namespace(namespace)
     opened = [(spec, open_input(spark, spec, input_root, fmt)) for spec in datasets]
     catalog.reset_namespace(spark, namespace)
-    audits = [ingest_frame(spark, spec, raw, namespace) for spec, raw in opened]
+    # The datasets are independent, so their jobs run concurrently on the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, len(opened))) as pool:
+        audits = list(pool.map(lambda item: ingest_frame(spark, item[0], item[1], namespace), opened))
     return audit_frame(spark, audits)
 
 

@@ -87,3 +87,61 @@ def publish_table_atomic_overwrite_job(spark: SparkSession, root: str) -> DataFr
     catalog.write_table_overwrite(cell_layer(met, "LAT", "LONG", 0), ns, "met_cells_0")
     catalog.write_table_overwrite(met.select("obs_id"), ns, MET.table)
     return publish_weather_table(spark, met, ns)
+
+
+def publish_position_quarantine(spark: SparkSession, met: DataFrame, namespace: str, table: str = "met_quarantine") -> DataFrame:
+    """Write weather rows failing the position check, with their reason, to a quarantine table.
+
+    Returns the run audit: one row per reason with its row count.
+    """
+    from seagrid.operators.positions import quarantine_invalid_positions
+
+    catalog.ensure_namespace(spark, namespace)
+    catalog.write_table_overwrite(quarantine_invalid_positions(met, MET.lat, MET.lon), namespace, table)
+    return catalog.read_table(spark, namespace, table).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def quarantine_invalid_positions_published_job(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table as published (the per-reason audit is logged by the caller)."""
+    ns = new_namespace("quarantine")
+    publish_position_quarantine(spark, tables.met_obs(spark, root), ns)
+    return catalog.read_table(spark, ns, "met_quarantine")
+
+
+def publish_delivered_lines(spark: SparkSession, lines: DataFrame, namespace: str) -> DataFrame:
+    """Split delivered lines: rejected ones to `upload_quarantine`, good rows to `<dataset>_delivered`.
+
+    Returns the quarantine table.
+    """
+    from seagrid.sources.uploads import UPLOAD_FOLDERS, parse_uploads, rejected_uploads
+
+    catalog.ensure_namespace(spark, namespace)
+    catalog.write_table_overwrite(rejected_uploads(lines), namespace, "upload_quarantine")
+    for dataset in UPLOAD_FOLDERS:
+        catalog.write_table_overwrite(parse_uploads(lines, dataset), namespace, f"{dataset}_delivered")
+    return catalog.read_table(spark, namespace, "upload_quarantine")
+
+
+def quarantine_bad_upload_lines_published_job(spark: SparkSession, root: str) -> DataFrame:
+    return publish_delivered_lines(spark, tables.upload_lines(spark, root), new_namespace("uploads"))
+
+
+def publish_repaired_microplastic(spark: SparkSession, samples: DataFrame, namespace: str) -> DataFrame:
+    """Replace mp_data with transposed batches repaired; returns the per-batch report."""
+    import logging
+
+    from seagrid.operators.quality import repair_swapped_batches
+
+    catalog.ensure_namespace(spark, namespace)
+    repaired, report = repair_swapped_batches(samples)
+    catalog.write_table_overwrite(repaired, namespace, "mp_data")
+    swapped = [r["lab_batch"] for r in report.where(F.col("swapped")).select("lab_batch").collect()]
+    logging.getLogger(__name__).info("transposed lab batches repaired: %s", ", ".join(sorted(swapped)) or "none")
+    return report
+
+
+def repair_swapped_batches_published_job(spark: SparkSession, root: str) -> DataFrame:
+    """mp_data as published after repairing transposed batches."""
+    ns = new_namespace("repair")
+    publish_repaired_microplastic(spark, tables.mp_samples(spark, root), ns)
+    return catalog.read_table(spark, ns, "mp_data")

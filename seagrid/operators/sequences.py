@@ -44,23 +44,30 @@ def with_previous(
     """Add `prefix + c` for each carried column c, taken from the previous row of the same key.
 
     Rows are ordered by `order`, whose first column is a timestamp that must not
-    be null; the first row of each key gets nulls. The bucketed window runs
-    once; the last row of every (key, bucket) is taken from that same window
-    and handed to the next non-empty bucket through a small per-bucket table.
+    be null and which must not repeat within a key; the first row of each key
+    gets nulls. The last row of every (key, bucket) comes from a partially
+    aggregated max, so only about one row per bucket and task is shuffled for
+    it, and is handed to the next non-empty bucket through that small table.
     """
     ts = order[0]
     w_in = Window.partitionBy(key, _BUCKET).orderBy(*[F.col(c).asc() for c in order])
-    packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    b = df.withColumn(_BUCKET, epoch_bucket(ts, bucket_micros)).withColumns(
-        {"_seq_prev": F.lag(packed).over(w_in), "_seq_is_last": F.lead(F.lit(1)).over(w_in).isNull()}
+    b = df.withColumn(_BUCKET, epoch_bucket(ts, bucket_micros))
+    inside = b.withColumns({f"_seq_prev_{c}": F.lag(c).over(w_in) for c in carry}).withColumn(
+        "_seq_first", F.lag(F.lit(1)).over(w_in).isNull()
     )
-    last = b.where(F.col("_seq_is_last")).select(key, _BUCKET, packed.alias("_seq_last"))
+    packed = F.struct(*[F.col(c).alias(c) for c in carry])
+    ranked = F.struct(F.struct(*[F.col(c) for c in order]).alias("o"), packed.alias("p"))
+    last = b.groupBy(key, _BUCKET).agg(F.max(ranked)["p"].alias("_seq_last"))
     w_b = Window.partitionBy(key).orderBy(_BUCKET)
     carry_over = last.select(key, _BUCKET, F.lag("_seq_last").over(w_b).alias("_seq_before"))
-    joined = b.join(carry_over, [key, _BUCKET], "left")
-    prev = F.coalesce(F.col("_seq_prev"), F.col("_seq_before"))
-    out = joined.withColumns({f"{prefix}{c}": prev[c] for c in carry})
-    return out.drop("_seq_prev", "_seq_before", "_seq_is_last", _BUCKET)
+    joined = inside.join(carry_over, [key, _BUCKET], "left")
+    out = joined.withColumns(
+        {
+            f"{prefix}{c}": F.when(F.col("_seq_first"), F.col("_seq_before")[c]).otherwise(F.col(f"_seq_prev_{c}"))
+            for c in carry
+        }
+    )
+    return out.drop("_seq_before", "_seq_first", _BUCKET, *[f"_seq_prev_{c}" for c in carry])
 
 
 def default_bucket(halo_micros: int) -> int:

@@ -13,7 +13,7 @@ from seagrid.operators.positions import filter_valid_positions
 from seagrid.plans import catalog
 from seagrid.plans.datasets import ALL_DATASETS, MET
 from seagrid.plans.ingest import enrich, prepare
-from seagrid.plans.workspace import new_namespace
+from seagrid.plans.workspace import materialize, new_namespace
 from seagrid.sources import tables
 
 LAYER_DECIMALS = (0, 1)
@@ -32,15 +32,32 @@ def layer_table(dataset: str, decimals: int) -> str:
     return f"{dataset}_cells_{decimals}"
 
 
+def cell_layers(df: DataFrame, lat: str, lon: str, decimals=LAYER_DECIMALS) -> DataFrame:
+    """Occupied cells at several resolutions from one scan and one aggregation: (decimals, cell_lat, cell_lon, n_obs)."""
+    per_row = F.explode(
+        F.array(*[F.struct(F.lit(d).cast("int").alias("d"), snap(lat, d).alias("a"), snap(lon, d).alias("b")) for d in decimals])
+    )
+    cells = filter_valid_positions(df, lat, lon).select(per_row.alias("c"))
+    return cells.groupBy(
+        F.col("c.d").alias("decimals"), F.col("c.a").alias("cell_lat"), F.col("c.b").alias("cell_lon")
+    ).agg(F.count(F.lit(1)).alias("n_obs"))
+
+
 def publish_map_layers(spark: SparkSession, root: str, namespace: str) -> DataFrame:
-    """Write the six layer tables <dataset>_cells_<decimals>, each replaced atomically; return all layers."""
+    """Write the six layer tables <dataset>_cells_<decimals>, each replaced atomically; return all layers.
+
+    Each dataset is scanned and aggregated once for both resolutions; the
+    small result is checkpointed and split into its two tables.
+    """
     catalog.ensure_namespace(spark, namespace)
     frames = []
     for spec in ALL_DATASETS:
         raw = tables.load_table(spark, root, spec.source)
+        layers = materialize(cell_layers(raw, spec.lat, spec.lon), "map_layers")
         for d in LAYER_DECIMALS:
             name = layer_table(spec.name, d)
-            catalog.write_table_overwrite(cell_layer(raw, spec.lat, spec.lon, d), namespace, name)
+            layer = layers.where(F.col("decimals") == d).select("cell_lat", "cell_lon", "n_obs")
+            catalog.write_table_overwrite(layer, namespace, name)
             frames.append(
                 catalog.read_table(spark, namespace, name).select(
                     F.lit(spec.name).alias("dataset"), F.lit(d).cast("int").alias("decimals"), "cell_lat", "cell_lon", "n_obs"

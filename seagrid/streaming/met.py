@@ -12,6 +12,7 @@ where it left off without losing or repeating rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seagrid.functions.positions import snap
+from seagrid.functions.positions import snap, valid_position
 from seagrid.functions.timeparts import MICROS_PER_HOUR, micros, utc_hour_start
 from seagrid.operators.grid import number_or_null
 from seagrid.operators.positions import enrich_with_grid, filter_valid_positions
+from seagrid.plans import catalog
 from seagrid.sources.tables import MET_OBS_SCHEMA
 from seagrid.streaming.store import BatchStore
 
@@ -45,29 +47,57 @@ def _run(writer, available_now: bool):
 AUDIT_SCHEMA = T.StructType([T.StructField("total_rows", T.LongType()), T.StructField("kept_rows", T.LongType())])
 
 
-def start_ingest(stream: DataFrame, base: str, checkpoint: str, available_now: bool = True):
-    """Append each valid, grid-enriched row once to `<base>/rows`; counts go to `<base>/audit`."""
-    store = BatchStore(stream.sparkSession, base)
+def _partitioned_table(spark: SparkSession, namespace: str, table: str, schema: T.StructType) -> str:
+    """Create (if missing) a managed Parquet table partitioned by batch_id; returns its qualified name."""
+    name = catalog.qualified(namespace, table)
+    if not catalog.table_exists(spark, namespace, table):
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        spark.createDataFrame([], full).write.format("parquet").partitionBy("batch_id").saveAsTable(name)
+    return name
+
+
+def _replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch as its own partition; a replay of the batch replaces it instead of adding rows."""
+    spark = df.sparkSession
+    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != "batch_id")
+    view = f"seagrid_batch_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def start_ingest(stream: DataFrame, namespace: str, checkpoint: str, table: str = "met_data", available_now: bool = True):
+    """Append each valid, grid-enriched row once to the published table; counts go to `<table>_audit`.
+
+    Each micro-batch is one partition of the table, written with dynamic
+    partition overwrite, so a batch replayed after a restart replaces its own
+    rows and readers never see a batch twice.
+    """
+    spark = stream.sparkSession
+    catalog.require_namespace(spark, namespace)
+    rows_table = _partitioned_table(spark, namespace, table, ENRICHED_SCHEMA)
+    audit_table = _partitioned_table(spark, namespace, f"{table}_audit", AUDIT_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         valid = filter_valid_positions(df, "LAT", "LONG")
-        store.write("rows", enrich_with_grid(valid, "LAT", "LONG"), batch_id)
-        counts = df.agg(F.count(F.lit(1)).alias("total_rows")).crossJoin(valid.agg(F.count(F.lit(1)).alias("kept_rows")))
-        store.write("audit", counts, batch_id)
-        store.commit(batch_id)
+        _replace_batch(enrich_with_grid(valid, "LAT", "LONG"), rows_table, batch_id)
+        counts = df.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(valid_position("LAT", "LONG")).alias("kept_rows"))
+        _replace_batch(counts, audit_table, batch_id)
         df.unpersist()
 
     return _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), available_now)
 
 
-def ingested_rows(spark: SparkSession, base: str) -> DataFrame:
-    return BatchStore(spark, base).read("rows", ENRICHED_SCHEMA)
+def ingested_rows(spark: SparkSession, namespace: str, table: str = "met_data") -> DataFrame:
+    return catalog.read_table(spark, namespace, table).select(*ENRICHED_SCHEMA.fieldNames())
 
 
-def running_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Total, kept and removed rows over all committed micro-batches."""
-    audit = BatchStore(spark, base).read("audit", AUDIT_SCHEMA)
+def running_counts(spark: SparkSession, namespace: str, table: str = "met_data") -> DataFrame:
+    """Total, kept and removed rows over all ingested micro-batches."""
+    audit = catalog.read_table(spark, namespace, f"{table}_audit")
     return audit.agg(
         F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"),
         F.coalesce(F.sum("kept_rows"), F.lit(0)).alias("kept_rows"),

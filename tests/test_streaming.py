@@ -85,10 +85,14 @@ def _valid(r):
 
 
 def test_ingest_appends_each_valid_row_once(spark, scratch):
-    rows = _replay(spark, scratch, lambda s, c: met_stream.start_ingest(s, f"{scratch}/out", c))
-    got = met_stream.ingested_rows(spark, f"{scratch}/out")
+    from seagrid.plans import catalog
+
+    ns = "stream_" + os.path.basename(scratch).replace("-", "_")
+    catalog.ensure_namespace(spark, ns)
+    rows = _replay(spark, scratch, lambda s, c: met_stream.start_ingest(s, ns, c))
+    got = met_stream.ingested_rows(spark, ns)
     assert got.count() == sum(1 for r in rows if _valid(r))
-    counts = met_stream.running_counts(spark, f"{scratch}/out").first()
+    counts = met_stream.running_counts(spark, ns).first()
     assert counts["total_rows"] == len(rows) and counts["kept_rows"] == got.count()
 
 

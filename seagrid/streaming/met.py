@@ -315,13 +315,17 @@ _LATEST_STATE = T.StructType(
 )
 
 
-def _upsert_table(store: BatchStore, name: str, schema: T.StructType, key: list[str], merge):
-    """A foreachBatch function that merges each batch's updates into a versioned table by key."""
+def _upsert_table(store: BatchStore, name: str, schema: T.StructType, key: list[str], merge, partitions: int = 1):
+    """A foreachBatch function that merges each batch's updates into a versioned table by key.
+
+    The tables kept this way are bounded by their key (platforms, or the cells
+    of the 1° grid), so each version is written as `partitions` files.
+    """
 
     def batch(updates: DataFrame, batch_id: int) -> None:
         prev = store.last_committed_before(batch_id)
         current = store.state(name, prev, schema)
-        store.write_state(name, merge(current, updates), batch_id)
+        store.write_state(name, merge(current, updates).coalesce(partitions), batch_id)
         store.commit(batch_id)
 
     return batch

@@ -10,6 +10,7 @@ that the table is complete and which input it was built from.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -92,7 +93,7 @@ def ingest_frame(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, namespa
     """Publish `raw` as the dataset's table in an existing namespace and return its audit."""
     catalog.require_namespace(spark, namespace)
     prepared = prepare(raw, spec, swap)
-    obs = Observation(f"ingest_{spec.name}")
+    obs = Observation(f"ingest_{spec.name}_{uuid.uuid4().hex[:8]}")
     observed = prepared.observe(
         obs,
         F.count(F.lit(1)).alias("total_rows"),
@@ -196,14 +197,15 @@ def resume_refresh(
     rows = []
     for spec, raw in opened:
         props = completed_audit(spark, spec, namespace)
-        total, kept, fp = input_fingerprint(spark, spec, input_root, fmt)
-        current = (
-            props is not None
-            and props[PROP_FINGERPRINT] == fp
-            and int(props[PROP_TOTAL]) == total
-            and int(props[PROP_KEPT]) == kept
-            and catalog.read_table(spark, namespace, spec.table).count() == kept
-        )
+        current = False
+        if props is not None:
+            total, kept, fp = input_fingerprint(spark, spec, input_root, fmt)
+            current = (
+                props[PROP_FINGERPRINT] == fp
+                and int(props[PROP_TOTAL]) == total
+                and int(props[PROP_KEPT]) == kept
+                and catalog.read_table(spark, namespace, spec.table).count() == kept
+            )
         if current:
             rows.append((spec.name, total, kept, total - kept, False))
         else:

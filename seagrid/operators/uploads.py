@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seagrid.functions.text import strip_line
 from seagrid.sources import tables
-from seagrid.sources.uploads import EXPECTED_HEADERS, data_lines, parse_uploads, readable, rejected_uploads
+from seagrid.sources.uploads import EXPECTED_HEADERS, line_verdicts, parse_uploads, readable, rejected_uploads
 
 
 def list_readable_upload_files(lines: DataFrame) -> DataFrame:
@@ -71,28 +71,19 @@ def delivered_file_audit(lines: DataFrame) -> DataFrame:
 
     A data line is a non-empty line after the header; it is rejected for
     'field_count' or 'bad_id' exactly as the quarantine does, and accepted
-    otherwise. All counts come from one aggregation over the lines joined to
-    the per-file header and rejection tables.
+    otherwise. The verdicts come from one pass over the lines.
     """
-    body = data_lines(readable(lines)).select("file_path", "line_no")
-    rejected = rejected_uploads(lines).select("file_path", "line_no", "reason")
-    per_file = (
-        body.join(rejected, ["file_path", "line_no"], "left")
-        .groupBy("file_path")
-        .agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(F.col("reason").isNull()).alias("accepted_lines"),
-            F.count_if(F.col("reason") == "field_count").alias("rejected_field_count"),
-            F.count_if(F.col("reason") == "bad_id").alias("rejected_bad_id"),
-        )
+    per_file = line_verdicts(lines).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("reason").isNull()).alias("accepted_lines"),
+        F.count_if(F.col("reason") == "field_count").alias("rejected_field_count"),
+        F.count_if(F.col("reason") == "bad_id").alias("rejected_bad_id"),
     )
     drift = header_drift(lines).select("file_path", "dataset", F.col("status").alias("header_status"))
     out = drift.join(per_file, "file_path", "left")
+    counts = ("data_lines", "accepted_lines", "rejected_field_count", "rejected_bad_id")
     return out.select(
-        "dataset",
-        "file_path",
-        "header_status",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("data_lines", "accepted_lines", "rejected_field_count", "rejected_bad_id")],
+        "dataset", "file_path", "header_status", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
 

@@ -137,8 +137,8 @@ def parse_uploads(lines: DataFrame, dataset: str, text_nulls: tuple[str, ...] =
     return accepted.select("file_path", "line_no", *cols)
 
 
-def rejected_uploads(lines: DataFrame) -> DataFrame:
-    """Data lines that cannot be read as a row, with a reason: 'field_count' or 'bad_id'.
+def line_verdicts(lines: DataFrame) -> DataFrame:
+    """Every data line of the readable files with `reason`: 'field_count', 'bad_id', or null when it reads as a row.
 
     The id check uses each dataset's first id column found by header name.
     """
@@ -154,6 +154,11 @@ def rejected_uploads(lines: DataFrame) -> DataFrame:
     reason = F.when(F.size("fields") != F.size("header"), F.lit("field_count")).when(
         ~F.coalesce(good_id, F.lit(False)), F.lit("bad_id")
     )
-    return body.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+    return body.withColumn("reason", reason)
+
+
+def rejected_uploads(lines: DataFrame) -> DataFrame:
+    """Data lines that cannot be read as a row, with the reason and the raw line as stored."""
+    return line_verdicts(lines).where(F.col("reason").isNotNull()).select(
         "dataset", "file_path", "line_no", "reason", "line"
     )

@@ -1,13 +1,21 @@
-"""Comparing a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Comparing a Spark result with a DuckDB reference query over the same Parquet tables.
+
+Rows are matched as multisets. Doubles compare with a relative tolerance,
+because the engines sum and evaluate trigonometric functions in different
+orders and may differ in the last bits.
+"""
 
 from __future__ import annotations
 
 import datetime
 import math
+from collections import defaultdict
 
 import duckdb
 
 TABLES = ["met_obs", "mp_samples", "mp_particles", "osu_readings", "platforms", "legs", "upload_lines"]
+REL_TOL = 1e-9
+ABS_TOL = 1e-9
 
 
 def duck_rows(root: str, sql: str):
@@ -20,26 +28,51 @@ def duck_rows(root: str, sql: str):
     return cols, cur.fetchall()
 
 
-def norm(v, places: int = 6):
-    if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, places)
+def flatten(v):
+    """Nested values as a flat tuple; timestamps in naive UTC."""
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return (v.astimezone(datetime.timezone.utc).replace(tzinfo=None),)
     if isinstance(v, dict):
-        return tuple(norm(x, places) for x in v.values())
+        return tuple(x for item in v.values() for x in flatten(item))
+    if hasattr(v, "asDict"):
+        return tuple(x for item in v for x in flatten(item))
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x, places) for x in v)
-    return v
+        return tuple(x for item in v for x in flatten(item)) + (len(v),)
+    return (v,)
+
+
+def _split(row):
+    flat = tuple(x for v in row for x in flatten(v))
+    exact = tuple("NaN" if isinstance(x, float) and math.isnan(x) else (None if isinstance(x, float) else x) for x in flat)
+    floats = tuple(x for x in flat if isinstance(x, float) and not math.isnan(x))
+    return repr(exact), floats
+
+
+def _close(a, b) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=REL_TOL, abs_tol=ABS_TOL) for x, y in zip(a, b))
 
 
-def as_multiset(rows, places: int = 6):
-    return sorted((tuple(norm(x, places) for x in r) for r in rows), key=repr)
+def same_multiset(got_rows, want_rows) -> bool:
+    """Equal multisets of rows: exact on everything but doubles, doubles within tolerance."""
+    groups_a, groups_b = defaultdict(list), defaultdict(list)
+    for r in got_rows:
+        k, f = _split(r)
+        groups_a[k].append(f)
+    for r in want_rows:
+        k, f = _split(r)
+        groups_b[k].append(f)
+    if groups_a.keys() != groups_b.keys():
+        return False
+    for k in groups_a:
+        a, b = sorted(groups_a[k]), sorted(groups_b[k])
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            return False
+    return True
 
 
-def assert_same(df, root: str, sql: str, places: int = 6) -> None:
+def assert_same(df, root: str, sql: str) -> None:
     cols, expected = duck_rows(root, sql)
     assert list(df.columns) == cols
-    got = as_multiset(df.collect(), places)
-    want = as_multiset(expected, places)
-    assert len(got) == len(want)
-    assert got == want
+    got = df.collect()
+    assert len(got) == len(expected)
+    assert same_multiset(got, expected)

@@ -103,3 +103,20 @@ def test_simplify_with_local_finish(spark):
     df, expected = _tracks(spark)
     got = {(r["leg_no"], r["platform_code"], r["obs_id"]) for r in simplify_tracks(df, 0.05, local_limit=50).collect()}
     assert got == expected
+
+
+def test_microplastic_regions_on_the_odd_tables(spark):
+    from seagrid.operators.regions import OCCUPIED_MP_CELLS_SQL, cell_connected_regions_job
+    from tests.conftest import data_root
+    from tests.duck import duck_rows
+
+    root = data_root("odd")
+    out = cell_connected_regions_job(spark, root).collect()
+    _, cells = duck_rows(root, OCCUPIED_MP_CELLS_SQL)
+    got = {(r["cell_lat"], r["cell_lon"]): ((r["region_lat"], r["region_lon"]), r["region_cells"]) for r in out}
+    assert set(got) == {(a + 0.0, b + 0.0) for a, b in cells}
+    firsts = _bfs_regions(got)
+    sizes = {}
+    for c, f in firsts.items():
+        sizes[f] = sizes.get(f, 0) + 1
+    assert got == {c: (f, sizes[f]) for c, f in firsts.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from seagrid.functions.duck import snap_sql, valid_sql
 from seagrid.functions.positions import snap
-from seagrid.operators.positions import filter_valid_positions
+from seagrid.operators.positions import filter_valid_positions, quarantine_invalid_positions
+from seagrid.operators.quality import repair_swapped_batches
 from seagrid.plans import catalog
 from seagrid.plans.datasets import ALL_DATASETS, MET
 from seagrid.plans.ingest import enrich, prepare
 from seagrid.plans.workspace import materialize, new_namespace
 from seagrid.sources import tables
+from seagrid.sources.uploads import UPLOAD_FOLDERS, parse_uploads, rejected_uploads
+
+log = logging.getLogger(__name__)
 
 LAYER_DECIMALS = (0, 1)
 
@@ -111,8 +116,6 @@ def publish_position_quarantine(spark: SparkSession, met: DataFrame, namespace:
 
     Returns the run audit: one row per reason with its row count.
     """
-    from seagrid.operators.positions import quarantine_invalid_positions
-
     catalog.ensure_namespace(spark, namespace)
     catalog.write_table_overwrite(quarantine_invalid_positions(met, MET.lat, MET.lon), namespace, table)
     return catalog.read_table(spark, namespace, table).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -130,8 +133,6 @@ def publish_delivered_lines(spark: SparkSession, lines: DataFrame, namespace: st
 
     Returns the quarantine table.
     """
-    from seagrid.sources.uploads import UPLOAD_FOLDERS, parse_uploads, rejected_uploads
-
     catalog.ensure_namespace(spark, namespace)
     catalog.write_table_overwrite(rejected_uploads(lines), namespace, "upload_quarantine")
     for dataset in UPLOAD_FOLDERS:
@@ -145,15 +146,11 @@ def quarantine_bad_upload_lines_published_job(spark: SparkSession, root: str) ->
 
 def publish_repaired_microplastic(spark: SparkSession, samples: DataFrame, namespace: str) -> DataFrame:
     """Replace mp_data with transposed batches repaired; returns the per-batch report."""
-    import logging
-
-    from seagrid.operators.quality import repair_swapped_batches
-
     catalog.ensure_namespace(spark, namespace)
     repaired, report = repair_swapped_batches(samples)
     catalog.write_table_overwrite(repaired, namespace, "mp_data")
     swapped = [r["lab_batch"] for r in report.where(F.col("swapped")).select("lab_batch").collect()]
-    logging.getLogger(__name__).info("transposed lab batches repaired: %s", ", ".join(sorted(swapped)) or "none")
+    log.info("transposed lab batches repaired: %s", ", ".join(sorted(swapped)) or "none")
     return report
 
 

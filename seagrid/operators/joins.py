@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides up to this many rows are broadcast to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows (counted up to that bound).
+
+    Larger sides are left to a shuffle join, where Spark's adaptive execution
+    splits skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

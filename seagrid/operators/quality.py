@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seagrid.functions.duck import snap_sql, valid_sql
 from seagrid.functions.positions import valid_position
+from seagrid.operators.joins import broadcast_if_small
 from seagrid.operators.positions import enrich_with_grid, filter_valid_positions
 from seagrid.sources import tables
 
@@ -133,7 +134,7 @@ def repair_swapped_batches(samples: DataFrame, lat: str = "Latitude", lon: str =
     lab batch, so joining it back is a broadcast of a small aggregate.
     """
     report = detect_swapped_batches(samples, lat, lon)
-    flags = report.select("lab_batch", F.col("swapped").alias("_swapped"))
+    flags = broadcast_if_small(report.select("lab_batch", F.col("swapped").alias("_swapped")))
     joined = samples.join(flags, "lab_batch", "left")
     sw = F.coalesce(F.col("_swapped"), F.lit(False))
     fixed = joined.withColumns(

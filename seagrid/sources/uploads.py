@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seagrid.functions.text import csv_fields, strip_line
+from seagrid.operators.joins import broadcast_if_small
 
 # Dataset folders of delivered files.
 UPLOAD_FOLDERS = {"met": "incoming/met/", "mp": "incoming/mp/", "osu": "incoming/osu/"}
@@ -82,10 +83,6 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many delivered files, the per-file header table is broadcast to the line scan.
-MAX_BROADCAST_FILES = 200_000
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines (after cleaning) with their fields and their file's header.
 
@@ -95,10 +92,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """
     body = cleaned(lines).where((F.col("line_no") > 1) & (F.col("clean") != ""))
     body = body.withColumn("fields", csv_fields("clean"))
-    hdr = headers(lines)
-    if hdr.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        hdr = F.broadcast(hdr)
-    return body.join(hdr, "file_path", "inner")
+    return body.join(broadcast_if_small(headers(lines)), "file_path", "inner")
 
 
 def field_by_name(name: str) -> Column:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seagrid.functions.duck import valid_sql
-from seagrid.functions.positions import great_circle_nm
+from seagrid.functions.duck import snap_sql, valid_sql
+from seagrid.functions.positions import great_circle_nm, snap
 from seagrid.functions.timeparts import MICROS_PER_HOUR, micros, utc_date
 from seagrid.operators.legs import assign_leg, race_boat_rows, track_points
+from seagrid.operators.positions import filter_valid_positions
 from seagrid.operators.sequences import bucket_col, with_halo, with_previous
 from seagrid.sources import tables
 
@@ -212,3 +213,91 @@ JOIN platforms p ON p.platform_code = m.platform_code AND p.platform_type = 'rac
 JOIN legs l ON m.obs_time BETWEEN l.start_time AND l.finish_time
 GROUP BY 1, 2
 """
+
+
+def boat_speed_profile(met: DataFrame, platforms: DataFrame, legs: DataFrame, max_speed_kn: float = 60.0) -> DataFrame:
+    """Per race leg and boat: segments between consecutive points of the leg, distance and speeds.
+
+    Segments join consecutive track points of a boat that lie in the same leg
+    with a strictly later time; segments faster than `max_speed_kn` are
+    implausible jumps and are left out.
+    """
+    pts = assign_leg(race_boat_rows(track_points(met, []).select("platform_code", *_POINT), platforms), legs)
+    pairs = with_previous(pts, "platform_code", ["obs_time", "obs_id"], [*_POINT, "leg_no"])
+    hours = (micros("obs_time") - micros("prev_obs_time")) / F.lit(float(MICROS_PER_HOUR))
+    dist = great_circle_nm("prev_LAT", "prev_LONG", "LAT", "LONG")
+    seg = pairs.where((F.col("prev_leg_no") == F.col("leg_no")) & (F.col("obs_time") > F.col("prev_obs_time")))
+    seg = seg.select("leg_no", "platform_code", dist.alias("d"), (dist / hours).alias("v")).where(F.col("v") <= max_speed_kn)
+    return seg.groupBy("leg_no", "platform_code").agg(
+        F.count(F.lit(1)).alias("n_segments"),
+        F.sum("d").alias("distance_nm"),
+        F.avg("v").alias("mean_speed_kn"),
+        F.max("v").alias("max_speed_kn"),
+    )
+
+
+def boat_speed_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return boat_speed_profile(tables.met_obs(spark, root), tables.platforms(spark, root), tables.legs(spark, root))
+
+
+BOAT_SPEED_PROFILE_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY received_at DESC) AS _rn
+    FROM met_obs WHERE {valid_sql('LAT', 'LONG')} AND obs_time IS NOT NULL
+  ) WHERE _rn = 1
+),
+pts AS (
+  SELECT m.platform_code, m.obs_id, m.obs_time, m.LAT, m.LONG, l.leg_no FROM latest m
+  JOIN platforms p ON p.platform_code = m.platform_code AND p.platform_type = 'race_boat'
+  JOIN legs l ON m.obs_time BETWEEN l.start_time AND l.finish_time
+),
+pairs AS (
+  SELECT *, lag(obs_time) OVER w AS prev_obs_time, lag(LAT) OVER w AS prev_lat, lag(LONG) OVER w AS prev_lon,
+         lag(leg_no) OVER w AS prev_leg
+  FROM pts WINDOW w AS (PARTITION BY platform_code ORDER BY obs_time, obs_id)
+),
+seg AS (
+  SELECT leg_no, platform_code, {_HAVERSINE_SQL} AS d,
+         {_HAVERSINE_SQL} / ((epoch_us(obs_time) - epoch_us(prev_obs_time)) / 3600000000.0) AS v
+  FROM pairs WHERE prev_leg = leg_no AND obs_time > prev_obs_time
+)
+SELECT leg_no, platform_code, count(*) AS n_segments, sum(d) AS distance_nm, avg(v) AS mean_speed_kn,
+       max(v) AS max_speed_kn
+FROM seg WHERE v <= 60 GROUP BY 1, 2
+"""
+
+
+def cell_revisit_intervals(met: DataFrame, lat: str = "LAT", lon: str = "LONG") -> DataFrame:
+    """Per 1° cell: distinct observation times, first and last, and the longest gap between visits.
+
+    Consecutive distinct times of a cell come from the bucketed predecessor
+    window, so a crowded cell is spread over its hours.
+    """
+    rows = filter_valid_positions(met, lat, lon).where(F.col("obs_time").isNotNull())
+    times = rows.select(snap(lat, 0).alias("cell_lat"), snap(lon, 0).alias("cell_lon"), "obs_time").distinct()
+    times = times.withColumn("_cell", F.struct("cell_lat", "cell_lon"))
+    pairs = with_previous(times, "_cell", ["obs_time"], ["obs_time"])
+    gap = (micros("obs_time") - micros("prev_obs_time")) / F.lit(float(MICROS_PER_HOUR))
+    return pairs.groupBy("cell_lat", "cell_lon").agg(
+        F.count(F.lit(1)).alias("n_times"),
+        F.min("obs_time").alias("first_time"),
+        F.max("obs_time").alias("last_time"),
+        F.max(gap).alias("max_gap_hours"),
+    )
+
+
+def cell_revisit_intervals_job(spark: SparkSession, root: str) -> DataFrame:
+    return cell_revisit_intervals(tables.met_obs(spark, root))
+
+
+CELL_REVISIT_INTERVALS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT {snap_sql('LAT', 0)} AS cell_lat, {snap_sql('LONG', 0)} AS cell_lon, obs_time
+  FROM met_obs WHERE {valid_sql('LAT', 'LONG')} AND obs_time IS NOT NULL
+),
+p AS (SELECT *, lag(obs_time) OVER (PARTITION BY cell_lat, cell_lon ORDER BY obs_time) AS prev FROM t)
+SELECT cell_lat, cell_lon, count(*) AS n_times, min(obs_time) AS first_time, max(obs_time) AS last_time,
+       max((epoch_us(obs_time) - epoch_us(prev)) / 3600000000.0) AS max_gap_hours
+FROM p GROUP BY 1, 2
+"""

@@ -240,9 +240,10 @@ def _first_receipt_fn():
             for _ in batches:
                 pass
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         state.update((True,))
-        yield pdf.sort_values("received_at", kind="mergesort").head(1)
+        yield pdf if len(pdf) == 1 else pdf.loc[[pdf["received_at"].idxmin()]]
 
     return first_receipt
 

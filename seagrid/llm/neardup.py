@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from seagrid.llm.bpe import text_slices
 from seagrid.llm.components import connected
+from seagrid.llm.words import BLOCK_BYTES, TextBlock, mixed, windows
 from seagrid.plans.workspace import materialize
 from seagrid.sources.tables import load_table
 
@@ -36,59 +37,23 @@ LEAST_EQUAL_BINS = 80
 #: Hubs per bucket in the first and the second round of stars.
 HUBS = (1, 6)
 
-_random = np.random.default_rng(20_011)
-BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
-STEP, SHINGLE_STEP, MIX = (np.uint64(int(x) | 1) for x in _random.integers(1, 2**63, 3))
-BACK = np.uint64(pow(int(STEP), -1, 2**64))
+_random = np.random.default_rng(20_012)
 BIN_ORDERS = np.array([_random.permutation(BINS) for _ in range(BINS)])
 BIN_SALTS = _random.integers(1, 2**63, BINS, dtype=np.uint64) | np.uint64(1)
 
 
-def mixed(h: np.ndarray) -> np.ndarray:
-    """Spread 64-bit hashes evenly."""
-    h = (h ^ (h >> np.uint64(32))) * MIX
-    h = (h ^ (h >> np.uint64(29))) * MIX
-    return h ^ (h >> np.uint64(32))
-
-
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each UTF-8 text.
 
     Words are runs without ASCII white space, A-Z in lower case. A text of fewer
     than five words is one shingle; one without words has none.
     """
-    lengths = np.array([len(t or b"") + 1 for t in texts])
-    joined = np.frombuffer(b"\n".join(t or b"" for t in texts).lower() + b"\n", dtype=np.uint8)
-    space = (joined == 32) | ((joined >= 9) & (joined <= 13))
-    edge = np.flatnonzero(np.diff(space, prepend=True))
-    starts, ends = edge[::2], edge[1::2]
-    # Hash of a word: byte values times powers of STEP, counted from the word's first byte.
-    value = BYTE_VALUES.take(joined) * powers(STEP, len(joined))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
-    words = mixed((total[ends] - total[starts]) * powers(BACK, len(joined) + 1)[starts])
-    bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
-
-    span = np.zeros(len(words), dtype=np.uint64)
-    for k in range(SHINGLE_WORDS):
-        span[: len(words) - k] = span[: len(words) - k] * SHINGLE_STEP + words[k:]
-    span = mixed(span)
+    block = TextBlock(texts, lower=True)
+    whole = windows(block.words, SHINGLE_WORDS)
     out = []
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if b - a >= SHINGLE_WORDS:
-            out.append(np.unique(span[a : b - SHINGLE_WORDS + 1]))
-        elif b > a:
-            few = np.uint64(b - a)
-            for w in words[a:b].tolist():
-                few = mixed(np.array([few], np.uint64) * SHINGLE_STEP + np.uint64(w))[0]
-            out.append(np.array([few], dtype=np.uint64))
-        else:
-            out.append(np.zeros(0, dtype=np.uint64))
+    for a, b in zip(block.first_word[:-1].tolist(), block.first_word[1:].tolist(), strict=True):
+        few = windows(block.words[a:b], SHINGLE_WORDS)[:1] if b - a < SHINGLE_WORDS else None
+        out.append(np.unique(whole[a : b - SHINGLE_WORDS + 1]) if few is None else few)
     return out
 
 
@@ -110,7 +75,7 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for a, b in text_slices(batch.column(2)):
+            for a, b in text_slices(batch.column(2), BLOCK_BYTES):
                 sets = shingle_sets(batch.column(2)[a:b].to_pylist())
                 held = [i for i, s in enumerate(sets) if len(s)]
                 signs = np.array([signature(sets[i]) for i in held], dtype=np.uint64).reshape(-1, BINS)
@@ -157,7 +122,7 @@ def full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for a, b in text_slices(batch.column(1)):
+            for a, b in text_slices(batch.column(1), BLOCK_BYTES):
                 sets = shingle_sets(batch.column(1)[a:b].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"]

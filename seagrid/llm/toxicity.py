@@ -30,8 +30,11 @@ BITS = 18
 TRAINING_DOCUMENTS = 3000
 #: A missed toxic document weighs as much as this many clean ones taken for toxic.
 TOXIC_WEIGHT = 2.0
-EPOCHS = 12
+#: Passes over the examples; more if they would give fewer steps than this.
+EPOCHS, LEAST_STEPS = 12, 1000
 BATCH_DOCUMENTS = 32
+#: Step size, and the sum of squared slopes that a feature starts from, which keeps its first steps small.
+RATE, START = 0.1, 1e-4
 THRESHOLD = 0.3
 
 VALUES = np.random.default_rng(7_003).integers(1, 2**63, 256, dtype=np.uint64)
@@ -80,9 +83,9 @@ class Model:
 
 def fit(texts: list[bytes | None], labels: np.ndarray) -> Model:
     """Fit by stochastic gradient steps with a step size of its own for each feature."""
-    weights, seen = np.zeros(1 << BITS, dtype=np.float32), np.full(1 << BITS, 1e-4, dtype=np.float32)
+    weights, seen = np.zeros(1 << BITS, dtype=np.float32), np.full(1 << BITS, START, dtype=np.float32)
     bias, bias_seen, rng = -6.0, 1e-2, np.random.default_rng(11)
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH_DOCUMENTS // max(1, len(texts)))):
         order = rng.permutation(len(texts))
         for i in range(0, len(order), BATCH_DOCUMENTS):
             part = order[i : i + BATCH_DOCUMENTS]
@@ -96,7 +99,7 @@ def fit(texts: list[bytes | None], labels: np.ndarray) -> Model:
             gradient = sum(np.bincount(f, spread, minlength=1 << BITS) for f in sentences.features).astype(np.float32)
             gradient[0] = 0
             seen += gradient**2
-            weights -= 0.1 * gradient / np.sqrt(seen)
+            weights -= RATE * gradient / np.sqrt(seen)
             bias_seen += pull.sum() ** 2
             bias -= 0.1 * pull.sum() / bias_seen**0.5
     return Model(weights, float(bias))

@@ -163,8 +163,9 @@ def prefix_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     A set of n shingles can only be similar enough to another if they share one
     of its n - ceil(n * percent / 100) + 1 first shingles, in an order common to
-    all sets. Rare shingles come first, so texts with many changes of their own
-    meet nobody.
+    all sets, and if after the first shared one enough shingles are left in both
+    to be common. Rare shingles come first, so texts with many changes of their
+    own meet nobody.
     """
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -179,14 +180,18 @@ def prefix_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     order = Window.partitionBy("node").orderBy("holders", "shingle")
     first = spread.join(common, "shingle").withColumn("rank", F.row_number().over(order))
     first = first.where((F.col("holders") > 1) & (F.col("rank") <= F.floor(F.col("n") * (100 - percent) / 100) + 1))
-    first = materialize(first.select("node", "label", "shingle"), "neardup_prefixes")
+    first = materialize(first.select("node", "label", "shingle", "n", "rank"), "neardup_prefixes")
     # Of two members of different groups, at least one is outside the shingle's largest group.
     sizes = first.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max_by("label", "size").alias("largest"), F.count(F.lit(1)).alias("groups"))
     largest = largest.where("groups > 1").drop("groups")
     outside = first.join(largest, "shingle").where(F.col("label") != F.col("largest"))
-    outside = outside.select("shingle", F.col("node").alias("other"), F.col("label").alias("group"))
-    met = first.join(outside, "shingle").where(F.col("label") != F.col("group"))
+    outside = outside.select(
+        F.col("shingle").alias("shared"), F.col("node").alias("other"), F.col("label").alias("group"), F.col("n").alias("m"), F.col("rank").alias("place")
+    )
+    common = 1 + F.least(F.col("n") - F.col("rank"), F.col("m") - F.col("place"))
+    enough = (100 + percent) * common >= percent * (F.col("n") + F.col("m"))
+    met = first.join(outside, (F.col("shingle") == F.col("shared")) & (F.col("label") != F.col("group")) & enough)
     pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     left, right = (nodes.select(F.col("node").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").where(alike("sketch_a", "sketch_b")).select("a", "b")

@@ -34,7 +34,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_MERGE = np.int64(1 << 62)
 #: Pieces of text whose ids are kept by one Python worker; the table starts anew when it is full.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 #: Symbols in the trees that advance together.
 TREE_SYMBOLS = 1 << 16
 
@@ -215,7 +215,7 @@ class Bpe:
         if len(self.kept) > KEPT_PIECES:
             self.kept.clear()
         met = set().union(*(s for p in cut for s in p if isinstance(s, list)))
-        self._learn([m for m in met if m not in self.kept])
+        self._learn(list(met.difference(self.kept)))
         get = self.kept.__getitem__
         return [
             b"".join(self.special_ids[s] if isinstance(s, str) else b"".join(map(get, s)) for s in p) for p in cut

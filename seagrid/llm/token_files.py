@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seagrid.llm.bpe import BYTE_LEVEL_PATTERN, codec, text_slices, vocabulary, vocabulary_path
-from seagrid.plans.workspace import new_work_dir
+from seagrid.plans.workspace import materialize, new_work_dir
 from seagrid.sources.tables import load_table
 
 #: Tokens after which a segment ends, at the next end of a document.
@@ -169,7 +169,7 @@ def read_token_table(spark: SparkSession, path: str, check: bool = False) -> Dat
     # One row for each task that wrote the table.
     parts = segments.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = parts.select("part", before.cast("bigint").alias("part_start"))
+    starts = materialize(parts.select("part", before.cast("bigint").alias("part_start")), "token_table_parts")
     placed = segments.join(starts, "part").select(
         (F.col("part_start") + F.col("start_in_part")).alias("start"), "doc_ids", "lengths", "codes"
     )

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seagrid.llm.bpe import text_slices
@@ -112,11 +112,8 @@ def train(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCUMENTS)
     Without examples of both classes, every text gets a score near 0.
     """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = materialize(
-        labelled.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= at_most).select("doc_id", "toxic"),
-        "toxicity_examples",
-    )
+    toxic, clean = (labelled.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most) for c in (1, 0))
+    chosen = materialize(toxic.unionByName(clean), "toxicity_examples")
     examples = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id").repartition(1)
 
     def run(batches):

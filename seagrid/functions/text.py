@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes lies outside quotes.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split; no text file holds it.
+_FIELD_END = "\u0001"
 
 
 def _col(c) -> Column:
@@ -19,9 +19,15 @@ def strip_line(c) -> Column:
 
 
 def csv_fields(c) -> Column:
-    """Split a CSV line at commas outside double quotes; quotes removed, tokens trimmed."""
-    parts = F.split(_col(c), _COMMA_OUTSIDE_QUOTES, -1)
-    return F.transform(parts, lambda t: F.trim(F.regexp_replace(t, '"', "")))
+    """Split a CSV line at commas outside double quotes; quotes removed, tokens trimmed.
+
+    Every second piece between quotes lies outside them; a quote that isn't
+    closed lasts to the end of the line. The time grows with the line's length.
+    """
+    pieces = F.transform(
+        F.split(_col(c), '"', -1), lambda t, i: F.when(i % 2 == 0, F.replace(t, F.lit(","), F.lit(_FIELD_END))).otherwise(t)
+    )
+    return F.transform(F.split(F.array_join(pieces, ""), _FIELD_END, -1), lambda t: F.trim(t))
 
 
 def normalise_polymer(c) -> Column:

@@ -22,8 +22,6 @@ from seagrid.operators.positions import filter_valid_positions
 from seagrid.plans.workspace import materialize
 from seagrid.sources import tables
 
-MAX_ROUNDS = 200
-
 
 def neighbour_edges(cells: DataFrame) -> DataFrame:
     """(src, dst) cell-key pairs of touching occupied cells, in both directions (whole-degree cells)."""
@@ -45,11 +43,11 @@ def neighbour_edges(cells: DataFrame) -> DataFrame:
     return cand.join(other, ["n_lat", "n_lon"]).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def connected_regions(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_regions(cells: DataFrame) -> DataFrame:
     """Label every cell (key, cell_lat, cell_lon) with the smallest key of its region."""
     edges = materialize(neighbour_edges(cells), "region_edges")
     labels = materialize(cells.select("key", F.col("key").alias("label")), "region_labels")
-    for _ in range(max_rounds):
+    while True:
         via_edges = edges.join(labels.withColumnRenamed("key", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("n_label")
         )
@@ -64,8 +62,6 @@ def connected_regions(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError("region labels did not converge")
     return cells.join(labels, "key")
 
 

@@ -1,7 +1,7 @@
 """Namespaces and published tables in the session catalog.
 
-Names are checked before any SQL runs, and a published table is replaced by
-staging the new content first, so a failing query never removes the old table.
+Names are checked before any SQL runs. A published name is a view on the
+current version of its content, so replacing a table is one catalog call.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+VERSION_MARK, APPENDED = "__v", "_appended"
+VERSION_PROPERTY = "seagrid.version"
 _SAFE_NAME = re.compile(r"[A-Za-z0-9_]+")
 
 
@@ -56,39 +59,83 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{check_namespace(namespace)}.{_check_table(table)}")
 
 
-def write_table_overwrite(
-    df: DataFrame, namespace: str, table: str, properties=None
-) -> None:
-    """Create or fully replace one managed Parquet table, leaving its siblings alone.
+def _version_tables(spark: SparkSession, namespace: str, table: str) -> list[str]:
+    """Managed tables that hold versions of a published table."""
+    mark = f"{table}{VERSION_MARK}".lower()
+    return [t.name for t in spark.catalog.listTables(check_namespace(namespace)) if t.name.lower().startswith(mark)]
 
-    The new content is written to a staging table first. Only when that write
-    succeeds is the old table moved aside, the staging table renamed into place
-    and the old one dropped. If computing the content fails, the old table is
-    untouched and the staging table is removed.
+
+def _point(spark: SparkSession, namespace: str, table: str, version: str, properties: dict[str, str]) -> None:
+    """Make the public name show a version, and the rows appended to it, in one catalog call."""
+    items = ", ".join(f"'{k}' = '{v}'" for k, v in sorted({**properties, VERSION_PROPERTY: version}.items()))
+    source = f"SELECT * FROM {qualified(namespace, version)}"
+    appended = f"{version}{APPENDED}"
+    if table_exists(spark, namespace, appended):
+        columns = ", ".join(f"`{c}`" for c in spark.table(qualified(namespace, version)).columns)
+        source += f" UNION ALL SELECT {columns} FROM {qualified(namespace, appended)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(namespace, table)} TBLPROPERTIES ({items}) AS {source}")
+
+
+def write_table_overwrite(df: DataFrame, namespace: str, table: str, properties=None) -> None:
+    """Create or fully replace one published table, leaving its siblings alone.
+
+    The content is written to a managed Parquet table of its own, a version, and
+    the public name is a view that one catalog call then points to it. Readers
+    see the old or the new content and never a missing table; if anything fails
+    before that call, the old content stays. The version before stays too, for
+    readers that have already planned on it, until the next replacement.
 
     `properties` may be a dict or a callable returning one; it is evaluated
     after the content is written (so it can report metrics observed during the
-    write) and stored on the table before it becomes visible under its name.
+    write) and stored with the table when it becomes visible.
     """
     spark = df.sparkSession
     require_namespace(spark, namespace)
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{table}__staging_{tag}"
-    target = qualified(namespace, table)
+    version = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    before = current_version(spark, namespace, table)
     try:
-        df.write.format("parquet").mode("error").saveAsTable(qualified(namespace, staging))
+        df.write.format("parquet").mode("error").saveAsTable(qualified(namespace, version))
+        _point(spark, namespace, table, version, (properties() if callable(properties) else properties) or {})
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, staging)}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, version)}")
         raise
-    props = properties() if callable(properties) else properties
-    set_table_properties(spark, namespace, staging, props or {})
-    if table_exists(spark, namespace, table):
-        retired = f"{table}__retired_{tag}"
-        spark.sql(f"ALTER TABLE {target} RENAME TO {qualified(namespace, retired)}")
-        spark.sql(f"ALTER TABLE {qualified(namespace, staging)} RENAME TO {target}")
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, retired)}")
-    else:
-        spark.sql(f"ALTER TABLE {qualified(namespace, staging)} RENAME TO {target}")
+    for old in _version_tables(spark, namespace, table):
+        if not any(v and old.lower().startswith(v.lower()) for v in (version, before)):
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, old)}")
+
+
+def current_version(spark: SparkSession, namespace: str, table: str) -> str | None:
+    """The managed table a published name shows, or None if nothing is published."""
+    if not table_exists(spark, namespace, table):
+        return None
+    return table_properties(spark, namespace, table).get(VERSION_PROPERTY)
+
+
+def append_batch(df: DataFrame, namespace: str, table: str, stream_id: str, batch_id: int) -> None:
+    """Append one micro-batch of a stream to a published table, with the table's columns.
+
+    The batch has a partition of its own, named by the stream and the batch, so
+    writing it again after a restart replaces it and no other stream's rows are
+    touched. Replacing the whole table later also replaces appended rows.
+    """
+    spark = df.sparkSession
+    version = current_version(spark, namespace, table)
+    columns = spark.table(qualified(namespace, version)).columns
+    appended = f"{version}{APPENDED}"
+    name = qualified(namespace, appended)
+    if not table_exists(spark, namespace, appended):
+        empty = spark.table(qualified(namespace, version)).limit(0)
+        empty = empty.withColumns({"__stream": F.lit(""), "__batch": F.lit(0).cast("bigint")})
+        empty.write.format("parquet").partitionBy("__stream", "__batch").saveAsTable(name)
+        kept = table_properties(spark, namespace, table)
+        _point(spark, namespace, table, version, {k: v for k, v in kept.items() if k.startswith("seagrid.")})
+    view = f"seagrid_batch_{uuid.uuid4().hex[:12]}"
+    df.select(*columns).createOrReplaceTempView(view)
+    try:
+        partition = f"__stream = '{stream_id}', __batch = {int(batch_id)}"
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
@@ -96,15 +143,8 @@ def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
 
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
-    """Names of the tables in a namespace (catalog metadata only)."""
-    return sorted(t.name for t in spark.catalog.listTables(check_namespace(namespace)))
-
-
-def set_table_properties(spark: SparkSession, namespace: str, table: str, properties: dict[str, str]) -> None:
-    if not properties:
-        return
-    items = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(properties.items()))
-    spark.sql(f"ALTER TABLE {qualified(namespace, table)} SET TBLPROPERTIES ({items})")
+    """Names of the published tables in a namespace (catalog metadata only)."""
+    return sorted(t.name for t in spark.catalog.listTables(check_namespace(namespace)) if VERSION_MARK not in t.name)
 
 
 def table_properties(spark: SparkSession, namespace: str, table: str) -> dict[str, str]:

@@ -22,7 +22,7 @@ class DatasetSpec:
               and the Parquet table of the same name
     lat, lon  coordinate columns
     table     published table name
-    schema    declared input schema
+    schema    declared input schema; without one, column types are inferred from the input
     folder    whether the CSV input is a folder of files or a single file
     """
 
@@ -31,7 +31,7 @@ class DatasetSpec:
     lat: str
     lon: str
     table: str
-    schema: T.StructType
+    schema: T.StructType | None = None
     folder: bool = False
 
     def input_path(self, root: str, fmt: str = "csv") -> str:

@@ -72,10 +72,15 @@ def append_new_met_files_incremental_job(spark: SparkSession, root: str) -> Data
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability `fraction`; the same seed gives the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row of a Parquet table kept independently with probability `fraction`.
+
+    A row is chosen by its place in its file, so the same seed gives the same
+    rows however the files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 32)) < int(fraction * (1 << 32)))
 
 
 def sample_met_for_preview_job(spark: SparkSession, root: str) -> DataFrame:
-    """A 1% Bernoulli sample of the grid-enriched valid weather rows."""
-    return sample_rows(enrich(prepare(tables.met_obs(spark, root), MET), MET), 0.01, 42)
+    """A 1% sample of the grid-enriched valid weather rows."""
+    return enrich(prepare(sample_rows(tables.met_obs(spark, root)), MET), MET)

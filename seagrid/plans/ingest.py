@@ -61,10 +61,10 @@ def audit_frame(spark: SparkSession, audits) -> DataFrame:
 
 
 def open_input(spark: SparkSession, spec: DatasetSpec, input_root: str, fmt: str = "csv") -> DataFrame:
-    """Open a dataset's input with its declared schema; a missing path fails here."""
+    """Open a dataset's input with its declared schema, if any; a missing path fails here."""
     path = spec.input_path(input_root, fmt)
     if fmt == "parquet":
-        return spark.read.schema(spec.schema).parquet(path)
+        return (spark.read.schema(spec.schema) if spec.schema else spark.read).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported input format {fmt!r}")
     reader = scan_csv_directory if spec.folder else scan_csv_file
@@ -72,8 +72,12 @@ def open_input(spark: SparkSession, spec: DatasetSpec, input_root: str, fmt: str
 
 
 def content_fingerprint(df: DataFrame) -> F.Column:
-    """Order-independent fingerprint of all rows: the sum of per-row 64-bit hashes."""
-    return F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)"))
+    """Order-independent fingerprint of all rows: the sum of per-row 64-bit hashes.
+
+    A hash passes over nulls, so each column's null flag is hashed beside it.
+    """
+    parts = [part for c in df.columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return F.sum(F.xxhash64(*parts).cast("decimal(20,0)"))
 
 
 def prepare(raw: DataFrame, spec: DatasetSpec, swap: bool = False) -> DataFrame:

@@ -17,7 +17,7 @@ from seagrid.plans.datasets import ALL_DATASETS, MET
 from seagrid.plans.ingest import enrich, prepare
 from seagrid.plans.workspace import materialize, new_namespace
 from seagrid.sources import tables
-from seagrid.sources.uploads import UPLOAD_FOLDERS, parse_uploads, rejected_uploads
+from seagrid.sources.uploads import ID_COLUMNS, UPLOAD_FOLDERS, parse_uploads, rejected_uploads
 
 log = logging.getLogger(__name__)
 
@@ -114,15 +114,18 @@ def publish_table_atomic_overwrite_job(spark: SparkSession, root: str) -> DataFr
 def publish_position_quarantine(spark: SparkSession, met: DataFrame, namespace: str, table: str = "met_quarantine") -> DataFrame:
     """Write weather rows failing the position check, with their reason, to a quarantine table.
 
-    Returns the run audit: one row per reason with its row count.
+    The run audit, one row per reason with its row count, is published as
+    `<table>_audit` and returned.
     """
     catalog.ensure_namespace(spark, namespace)
     catalog.write_table_overwrite(quarantine_invalid_positions(met, MET.lat, MET.lon), namespace, table)
-    return catalog.read_table(spark, namespace, table).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = catalog.read_table(spark, namespace, table).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    catalog.write_table_overwrite(counts, namespace, f"{table}_audit")
+    return catalog.read_table(spark, namespace, f"{table}_audit")
 
 
 def quarantine_invalid_positions_published_job(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine table as published (the per-reason audit is logged by the caller)."""
+    """The quarantine table as published (the count per reason is published beside it)."""
     ns = new_namespace("quarantine")
     publish_position_quarantine(spark, tables.met_obs(spark, root), ns)
     return catalog.read_table(spark, ns, "met_quarantine")
@@ -136,7 +139,8 @@ def publish_delivered_lines(spark: SparkSession, lines: DataFrame, namespace: st
     catalog.ensure_namespace(spark, namespace)
     catalog.write_table_overwrite(rejected_uploads(lines), namespace, "upload_quarantine")
     for dataset in UPLOAD_FOLDERS:
-        catalog.write_table_overwrite(parse_uploads(lines, dataset), namespace, f"{dataset}_delivered")
+        good = parse_uploads(lines, dataset).where(F.col(ID_COLUMNS[dataset]).isNotNull())
+        catalog.write_table_overwrite(good, namespace, f"{dataset}_delivered")
     return catalog.read_table(spark, namespace, "upload_quarantine")
 
 

@@ -26,9 +26,11 @@ CSV_OPTIONS = {
 
 
 def _reader(spark: SparkSession, schema: T.StructType | None):
-    reader = spark.read.format("csv").options(**CSV_OPTIONS)
     if schema is None:
-        return reader.option("inferSchema", "true")
+        # No format is prescribed, so that every usual way to write a date and time is recognised.
+        usual = {k: v for k, v in CSV_OPTIONS.items() if not k.startswith("timestamp")}
+        return spark.read.format("csv").options(**usual).option("inferSchema", "true")
+    reader = spark.read.format("csv").options(**CSV_OPTIONS)
     return reader.option("enforceSchema", "false").schema(schema)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seagrid.functions.text import csv_fields, strip_line
-from seagrid.operators.joins import broadcast_if_small
 
 # Dataset folders of delivered files.
 UPLOAD_FOLDERS = {"met": "incoming/met/", "mp": "incoming/mp/", "osu": "incoming/osu/"}
@@ -86,13 +85,12 @@ def headers(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines (after cleaning) with their fields and their file's header.
 
-    The header table has one row per file. It is broadcast when the file count,
-    checked first, is small enough; otherwise the join shuffles and Spark's
-    adaptive skew handling splits a file that holds many lines.
+    The header table has one row per file; Spark picks the join by its measured
+    size and splits a file that holds many lines.
     """
     body = cleaned(lines).where((F.col("line_no") > 1) & (F.col("clean") != ""))
     body = body.withColumn("fields", csv_fields("clean"))
-    return body.join(broadcast_if_small(headers(lines)), "file_path", "inner")
+    return body.join(headers(lines), "file_path", "inner")
 
 
 def field_by_name(name: str) -> Column:

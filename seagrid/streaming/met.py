@@ -12,7 +12,7 @@ where it left off without losing or repeating rows.
 
 from __future__ import annotations
 
-import uuid
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,45 +47,29 @@ def _run(writer, available_now: bool):
 AUDIT_SCHEMA = T.StructType([T.StructField("total_rows", T.LongType()), T.StructField("kept_rows", T.LongType())])
 
 
-def _partitioned_table(spark: SparkSession, namespace: str, table: str, schema: T.StructType) -> str:
-    """Create (if missing) a managed Parquet table partitioned by batch_id; returns its qualified name."""
-    name = catalog.qualified(namespace, table)
-    if not catalog.table_exists(spark, namespace, table):
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        spark.createDataFrame([], full).write.format("parquet").partitionBy("batch_id").saveAsTable(name)
-    return name
-
-
-def _replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch as its own partition; a replay of the batch replaces it instead of adding rows."""
-    spark = df.sparkSession
-    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != "batch_id")
-    view = f"seagrid_batch_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT {cols} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a streaming query and keeps in its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def start_ingest(stream: DataFrame, namespace: str, checkpoint: str, table: str = "met_data", available_now: bool = True):
     """Append each valid, grid-enriched row once to the published table; counts go to `<table>_audit`.
 
-    Each micro-batch is one partition of the table, written with dynamic
-    partition overwrite, so a batch replayed after a restart replaces its own
-    rows and readers never see a batch twice.
+    The table may have been published by a batch ingest or by other streams;
+    their rows stay. A micro-batch replayed after a restart replaces its own rows.
     """
     spark = stream.sparkSession
     catalog.require_namespace(spark, namespace)
-    rows_table = _partitioned_table(spark, namespace, table, ENRICHED_SCHEMA)
-    audit_table = _partitioned_table(spark, namespace, f"{table}_audit", AUDIT_SCHEMA)
+    for name, schema in ((table, ENRICHED_SCHEMA), (f"{table}_audit", AUDIT_SCHEMA)):
+        if not catalog.table_exists(spark, namespace, name):
+            catalog.write_table_overwrite(spark.createDataFrame([], schema), namespace, name)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df, stream_id = df.persist(), _stream_id(spark, checkpoint)
         valid = filter_valid_positions(df, "LAT", "LONG")
-        _replace_batch(enrich_with_grid(valid, "LAT", "LONG"), rows_table, batch_id)
+        catalog.append_batch(enrich_with_grid(valid, "LAT", "LONG"), namespace, table, stream_id, batch_id)
         counts = df.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(valid_position("LAT", "LONG")).alias("kept_rows"))
-        _replace_batch(counts, audit_table, batch_id)
+        catalog.append_batch(counts, namespace, f"{table}_audit", stream_id, batch_id)
         df.unpersist()
 
     return _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), available_now)

@@ -57,7 +57,7 @@ def start_upload_ingest(files: DataFrame, base: str, checkpoint: str, available_
     def batch(df: DataFrame, batch_id: int) -> None:
         lines = file_lines(df).persist()
         store.write("rows", parse_uploads(lines, "met", text_nulls=("", "n/a")), batch_id)
-        store.write("rejected", rejected_uploads(lines), batch_id)
+        store.write("rejected", rejected_uploads(lines).where("reason = 'field_count'"), batch_id)
         store.commit(batch_id)
         lines.unpersist()
 

@@ -22,12 +22,18 @@ from seagrid.sources import tables
 
 
 def rolling_mean(df: DataFrame, key: str, ts: str, value: str, window_micros: int) -> DataFrame:
-    """Per row: mean and count of `value` over the same key's rows with time in (t - window, t]."""
+    """Per row: mean and count of `value` over the same key's rows with time in (t - window, t].
+
+    Each value is added at its time and taken away when it leaves the window, so
+    one running sum serves all rows and crowded times cost no more than others.
+    """
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(value))
-    halo = with_halo(rows, ts, window_micros).withColumn("_t", micros(ts))
-    w = Window.partitionBy(key, bucket_col()).orderBy("_t").rangeBetween(-(window_micros - 1), 0)
-    out = halo.withColumns({"_mean": F.avg(value).over(w), "_n": F.count(F.lit(1)).over(w)})
-    return out.where(~F.col("_seq_halo")).drop("_t", "_seq_halo", "_seq_bucket")
+    halo = with_halo(rows, ts, window_micros).withColumns({"_t": micros(ts), "_v": F.col(value).cast("double"), "_c": F.lit(1)})
+    leaving = halo.select(key, bucket_col(), (F.col("_t") + window_micros).alias("_t"), (-F.col("_v")).alias("_v"), F.lit(-1).alias("_c"))
+    w = Window.partitionBy(key, bucket_col()).orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    out = halo.unionByName(leaving, allowMissingColumns=True).withColumns({"_n": F.sum("_c").over(w), "_s": F.sum("_v").over(w)})
+    out = out.where((F.col("_c") > 0) & ~F.col("_seq_halo")).withColumn("_mean", F.col("_s") / F.col("_n"))
+    return out.drop("_t", "_v", "_c", "_s", "_seq_halo", "_seq_bucket")
 
 
 def rolling_24h_sea_temp(osu: DataFrame) -> DataFrame:

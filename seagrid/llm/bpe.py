@@ -34,7 +34,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_MERGE = np.int64(1 << 62)
 #: Pieces of text whose ids are kept by one Python worker; the table starts anew when it is full.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 700_000
 #: Symbols in the trees that advance together.
 TREE_SYMBOLS = 1 << 16
 
@@ -245,7 +245,7 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def text_slices(texts: pa.Array, most: int = 1 << 24):
+def text_slices(texts: pa.Array, most: int = 1 << 22):
     """(start, end) ranges of a column of texts holding about `most` bytes each, so memory stays bounded."""
     start = held = 0
     for i, n in enumerate(pc.binary_length(texts).to_pylist()):

@@ -215,20 +215,22 @@ GROUP BY 1, 2
 """
 
 
-def boat_speed_profile(met: DataFrame, platforms: DataFrame, legs: DataFrame, max_speed_kn: float = 60.0) -> DataFrame:
-    """Per race leg and boat: segments between consecutive points of the leg, distance and speeds.
+def leg_segments(met: DataFrame, platforms: DataFrame, legs: DataFrame) -> DataFrame:
+    """Segments between consecutive track points of a boat in the same leg, with a strictly later time.
 
-    Segments join consecutive track points of a boat that lie in the same leg
-    with a strictly later time; segments faster than `max_speed_kn` are
-    implausible jumps and are left out.
+    Returns leg_no, platform_code, d (nautical miles) and v (knots).
     """
     pts = assign_leg(race_boat_rows(track_points(met, []).select("platform_code", *_POINT), platforms), legs)
     pairs = with_previous(pts, "platform_code", ["obs_time", "obs_id"], [*_POINT, "leg_no"])
     hours = (micros("obs_time") - micros("prev_obs_time")) / F.lit(float(MICROS_PER_HOUR))
     dist = great_circle_nm("prev_LAT", "prev_LONG", "LAT", "LONG")
     seg = pairs.where((F.col("prev_leg_no") == F.col("leg_no")) & (F.col("obs_time") > F.col("prev_obs_time")))
-    seg = seg.select("leg_no", "platform_code", dist.alias("d"), (dist / hours).alias("v")).where(F.col("v") <= max_speed_kn)
-    return seg.groupBy("leg_no", "platform_code").agg(
+    return seg.select("leg_no", "platform_code", dist.alias("d"), (dist / hours).alias("v"))
+
+
+def boat_speed_profile(met: DataFrame, platforms: DataFrame, legs: DataFrame, max_speed_kn: float = 60.0) -> DataFrame:
+    """Per race leg and boat: segments, distance and speeds; segments faster than `max_speed_kn` are left out."""
+    return leg_segments(met, platforms, legs).where(F.col("v") <= max_speed_kn).groupBy("leg_no", "platform_code").agg(
         F.count(F.lit(1)).alias("n_segments"),
         F.sum("d").alias("distance_nm"),
         F.avg("v").alias("mean_speed_kn"),
@@ -236,6 +238,20 @@ def boat_speed_profile(met: DataFrame, platforms: DataFrame, legs: DataFrame, ma
     )
 
 
+def boat_speed_quantiles_per_leg(met: DataFrame, platforms: DataFrame, legs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per race leg and boat: approximate median and 90th percentile of all segment speeds.
+
+    The quantiles are speeds from the data, off by at most n_segments / accuracy ranks.
+    """
+    speeds = leg_segments(met, platforms, legs).groupBy("leg_no", "platform_code")
+    found = speeds.agg(F.count(F.lit(1)).alias("n_segments"), F.percentile_approx("v", [0.5, 0.9], accuracy).alias("_q"))
+    return found.select("leg_no", "platform_code", "n_segments", F.col("_q")[0].alias("p50_kn"), F.col("_q")[1].alias("p90_kn"))
+
+
+def boat_speed_quantiles_per_leg_job(spark: SparkSession, root: str) -> DataFrame:
+    return boat_speed_quantiles_per_leg(tables.met_obs(spark, root), tables.platforms(spark, root), tables.legs(spark, root))
+
+
 def boat_speed_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return boat_speed_profile(tables.met_obs(spark, root), tables.platforms(spark, root), tables.legs(spark, root))
 

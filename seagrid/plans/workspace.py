@@ -2,8 +2,9 @@
 
 Checkpoints, commit logs and staged files go under the folder the cluster
 names in `spark.checkpoint.dir`, which every executor can reach. Without such
-a folder these jobs refuse to run: a folder local to one machine would lose
-its files with that machine.
+a folder these jobs refuse to run on a cluster: a folder local to one machine
+would lose its files with that machine. A local session has one machine only and
+uses its warehouse folder.
 
 Folders made here stay until `remove_work_dirs` is called, because the lazy
 DataFrames a job returns still read from them.
@@ -23,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.partition("[")[0] == "local":
+        base = spark.conf.get("spark.sql.warehouse.dir")
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return base.rstrip("/")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ BINS = BANDS * BAND_ROWS
 LEAST_EQUAL_BINS = 80
 #: Hubs per bucket in the first and the second round of stars.
 HUBS = (1, 6)
+#: Bits of the map that tells most unwanted rows before they are shuffled; 8 MB.
+FILTER_BITS = 1 << 26
 
 _random = np.random.default_rng(20_012)
 BIN_ORDERS = np.array([_random.permutation(BINS) for _ in range(BINS)])
@@ -112,13 +114,32 @@ def alike(a, b):
     return a.__class__((left == right).sum(axis=1) >= LEAST_EQUAL_BINS)
 
 
+def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose 64-bit hash in `column` may be among the wanted ones (hash), found without a shuffle of the rows.
+
+    The wanted hashes set bits in a map of FILTER_BITS bits, so what is broadcast
+    has a fixed size. No wanted row is missed; others can pass.
+    """
+
+    def slot(c: str) -> Column:
+        return F.pmod(F.col(c), F.lit(FILTER_BITS))
+
+    maps = wanted.groupBy(F.bitmap_bucket_number(slot("hash")).alias("__map")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("hash"))).alias("__bits")
+    )
+    place = F.bitmap_bit_position(slot(column)).cast("int")
+    byte = F.conv(F.hex(F.substring("__bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    held = rows.join(F.broadcast(maps), F.bitmap_bucket_number(slot(column)) == F.col("__map"))
+    return held.where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).drop("__map", "__bits")
+
+
 def full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, shingles) for some nodes, computed again from the text of one document each."""
     wanted = materialize(
         nodes.select("node", F.col("source.doc_id").alias("id"), F.col("source.text_hash").alias("hash")), "neardup_wanted"
     )
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    found = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    found = possibly_in(rows, "text_hash", wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
 
     def run(batches):
         for batch in batches:
@@ -144,7 +165,10 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return a.__class__(out, dtype=bool)
 
     pairs = materialize(pairs.distinct(), "neardup_pairs")
-    left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    left, right = (
+        sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")).join(pairs.select(c).distinct(), c, "left_semi")
+        for c in "ab"
+    )
     near = pairs.join(left, "a").join(right, "b").where(linked("set_a", "set_b"))
     return materialize(near.select("a", "b").distinct(), "neardup_links")
 
@@ -228,6 +252,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = materialize(shared, "neardup_buckets")
+    placed = possibly_in(placed, "bucket", shared.select(F.col("bucket").alias("hash")))
     placed = materialize(placed.join(shared, "bucket"), "neardup_members")
     reach = placed.groupBy("node").agg(F.sum("size").alias("reach"))
     members = materialize(

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from seagrid.llm.components import connected
-from seagrid.llm.neardup import near_duplicates
+from seagrid.llm.neardup import FILTER_BITS, near_duplicates, possibly_in
 
 SCHEMA = "doc_id bigint, text string, node string"
 
@@ -69,3 +71,12 @@ def test_empty_table(spark):
 def test_chain_is_one_group(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a int, b int")
     assert {(r.node, r.label) for r in connected(chain).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
+
+
+def test_the_bit_map_loses_no_wanted_row_and_tells_most_others(spark):
+    rows = spark.range(2000).select("id", F.xxhash64("id").alias("text_hash"))
+    edges = spark.createDataFrame([(-1, 0), (-2, FILTER_BITS), (-3, -1), (-4, 32768)], "id long, text_hash long")
+    wanted = rows.where("id % 10 = 0").unionByName(edges)
+    found = possibly_in(rows.unionByName(edges), "text_hash", wanted.select(F.col("text_hash").alias("hash")))
+    ids = {r["id"] for r in found.select("id").collect()}
+    assert {*range(0, 2000, 10), -1, -2, -3, -4} <= ids and len(ids) < 220

@@ -8,7 +8,7 @@ into the neighbouring bucket (`with_halo`), so matches across the edge are exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seagrid.functions.duck import clean_sql, snap_sql, valid_sql
@@ -213,33 +213,43 @@ def weather_context(
 ) -> DataFrame:
     """Per valid, timed sample: weather rows in the same 1° cell within +-window, and their means.
 
-    A band join: weather rows are keyed by (cell, time bucket of the window's
-    width) and each sample probes its own and the two neighbouring buckets.
-    Each weather row meets only the samples of its cell and time band.
+    Sums over a window are the running sums at its end less those before its
+    start. Weather rows and two marks per sample are sorted together per (cell,
+    time bucket), so samples are never paired with weather rows.
     """
+    width = default_bucket(window_micros)
     s = filter_valid_positions(samples, "Latitude", "Longitude").where(F.col("sampled_at").isNotNull())
-    s = s.select(
+    marks = s.select(
         "sample_id",
         snap("Latitude", 0).alias("cell_lat"),
         snap("Longitude", 0).alias("cell_lon"),
+        epoch_bucket("sampled_at", width).alias("_seq_bucket"),
         micros("sampled_at").alias("_st"),
+        F.explode(F.array(F.lit(1), F.lit(-1))).alias("_sign"),
     )
+    end = F.col("_st") + F.lit(window_micros)
+    marks = marks.withColumn("_t", F.when(F.col("_sign") > 0, end).otherwise(F.col("_st") - F.lit(window_micros + 1))).drop("_st")
     obs = track_points(met, ["wind_speed_kn", "air_temp_c"]).select(
         snap("LAT", 0).alias("cell_lat"),
         snap("LONG", 0).alias("cell_lon"),
-        micros("obs_time").alias("_ot"),
+        "obs_time",
+        micros("obs_time").alias("_t"),
+        F.lit(1).alias("_row"),
         number_or_null("wind_speed_kn").alias("_wind"),
         number_or_null("air_temp_c").alias("_air"),
-    ).withColumn("_b", F.floor(F.col("_ot") / F.lit(window_micros)).cast("long"))
-    probes = s.withColumn(
-        "_b", F.explode(F.array(*[F.floor(F.col("_st") / F.lit(window_micros)).cast("long") + d for d in (-1, 0, 1)]))
     )
-    pairs = probes.join(obs, ["cell_lat", "cell_lon", "_b"]).where(F.abs(F.col("_ot") - F.col("_st")) <= window_micros)
-    agg = pairs.groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("n_obs"), F.avg("_wind").alias("mean_wind_kn"), F.avg("_air").alias("mean_air_temp_c")
-    )
-    return s.select("sample_id").join(agg, "sample_id", "left").select(
-        "sample_id", F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs"), "mean_wind_kn", "mean_air_temp_c"
+    obs = with_lead_halo(obs, "obs_time", window_micros, width).drop("obs_time", "_seq_halo")
+    w = Window.partitionBy("cell_lat", "cell_lon", bucket_col()).orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    running = {f"_n{c}": F.count(c).over(w) for c in ("_row", "_wind", "_air")}
+    running |= {f"_s{c}": F.coalesce(F.sum(c).over(w), F.lit(0.0)) for c in ("_wind", "_air")}
+    both = obs.unionByName(marks, allowMissingColumns=True).withColumns(running).where(F.col("_sign").isNotNull())
+    total = both.groupBy("sample_id").agg(*[F.sum(F.col(c) * F.col("_sign")).alias(c) for c in running])
+
+    def mean(c: str) -> Column:
+        return F.when(F.col(f"_n{c}") > 0, F.col(f"_s{c}") / F.col(f"_n{c}"))
+
+    return total.select(
+        "sample_id", F.col("_n_row").alias("n_obs"), mean("_wind").alias("mean_wind_kn"), mean("_air").alias("mean_air_temp_c")
     )
 
 

@@ -1,7 +1,7 @@
 """Platform tracks: distances, implausible jumps, reporting gaps, pressure drops, route arrays.
 
 Consecutive points come from `with_previous`, and trailing time windows from
-`with_halo`, so a platform that sends a large share of all rows is still
+running values per block of time, so a platform that sends a large share of all rows is still
 processed by many tasks.
 """
 
@@ -15,7 +15,7 @@ from seagrid.functions.positions import great_circle_nm, snap
 from seagrid.functions.timeparts import MICROS_PER_HOUR, micros, utc_date
 from seagrid.operators.legs import assign_leg, race_boat_rows, track_points
 from seagrid.operators.positions import filter_valid_positions
-from seagrid.operators.sequences import bucket_col, with_halo, with_previous
+from seagrid.operators.sequences import with_previous
 from seagrid.sources import tables
 
 _POINT = ["obs_id", "obs_time", "LAT", "LONG"]
@@ -136,20 +136,27 @@ def pressure_drop_alerts(met: DataFrame, platforms: DataFrame, drop_hpa: float =
     """Race-boat points whose pressure is more than `drop_hpa` below the highest of the preceding hours.
 
     The prior maximum covers [t - hours, t), over the boat's points with a
-    positive pressure. The window runs per (boat, day bucket), with the last
-    `hours` of each bucket copied into the next one.
+    positive pressure. Time is cut into blocks as long as the window, so a
+    window is the end of one block and the start of the next: two running
+    maxima, whatever the number of points in it.
     """
     p = F.col("pressure_hpa")
     pts = race_boat_rows(track_points(met, ["pressure_hpa"]), platforms).where(p.isNotNull() & ~F.isnan(p) & (p > 0))
-    pts = pts.select("platform_code", "obs_id", "obs_time", "pressure_hpa")
     span = hours * MICROS_PER_HOUR
-    halo = with_halo(pts, "obs_time", span).withColumn("_t", micros("obs_time"))
-    w = Window.partitionBy("platform_code", bucket_col()).orderBy("_t").rangeBetween(-span, -1)
-    scored = halo.withColumn("max_prior_hpa", F.max("pressure_hpa").over(w)).where(~F.col("_seq_halo"))
-    out = scored.select(
-        "platform_code", "obs_id", "obs_time", "pressure_hpa", "max_prior_hpa",
-        (F.col("max_prior_hpa") - F.col("pressure_hpa")).alias("drop_hpa"),
+    ends = pts.select(
+        "platform_code", "obs_id", "obs_time", "pressure_hpa", F.explode(F.array(F.lit(0), F.lit(1))).alias("_back")
     )
+    ends = ends.withColumn("_t", micros("obs_time") - F.col("_back") * F.lit(span)).withColumns(
+        {"_block": F.floor(F.col("_t") / F.lit(span)), "_p": F.when(F.col("_back") == 0, p)}
+    )
+    block = Window.partitionBy("platform_code", "_block")
+    before = F.max("_p").over(block.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1))
+    since = F.max("_p").over(block.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0))
+    prior = ends.withColumns({"_before": before, "_since": since})
+    prior = prior.groupBy("platform_code", "obs_id", "obs_time", "pressure_hpa").agg(
+        F.max(F.when(F.col("_back") == 0, F.col("_before")).otherwise(F.col("_since"))).alias("max_prior_hpa")
+    )
+    out = prior.withColumn("drop_hpa", F.col("max_prior_hpa") - p)
     return out.where(F.col("drop_hpa") > drop_hpa)
 
 

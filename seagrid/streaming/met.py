@@ -13,13 +13,10 @@ where it left off without losing or repeating rows.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seagrid.functions.positions import snap, valid_position
 from seagrid.functions.timeparts import MICROS_PER_HOUR, micros, utc_hour_start
@@ -213,61 +210,34 @@ class HourlyWindows:
 
 # --- first receipt per message id --------------------------------------------
 
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+def start_dedupe(stream: DataFrame, base: str, checkpoint: str, available_now: bool = True):
+    """Emit each obs_id once, with its earliest receipt; read the result with `first_receipts`.
 
+    The aggregation keeps the first receipt of every id, and the times of the
+    first and the last micro-batch that brought the id. They are equal only when
+    the id is new, and a replayed batch has the time of its first attempt.
+    Messages must arrive in the order of received_at, up to the order in a batch.
+    """
+    received = F.col("received_at")
+    row = F.struct(*[F.col(c) for c in MET_OBS_SCHEMA.fieldNames()])
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy("obs_id").agg(
+        F.min_by(row, F.struct(received.isNull(), received)).alias("row"),
+        F.min("_batch_time").alias("first_batch"),
+        F.max("_batch_time").alias("last_batch"),
+    )
+    new = seen.where(F.col("first_batch") == F.col("last_batch")).select("row.*")
+    store = BatchStore(stream.sparkSession, base)
 
-def _first_receipt_fn():
-    """The per-key state function (built as a closure so workers need only pandas)."""
-
-    def first_receipt(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        parts = list(batches)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        state.update((True,))
-        yield pdf if len(pdf) == 1 else pdf.loc[[pdf["received_at"].idxmin()]]
-
-    return first_receipt
+    def batch(rows: DataFrame, batch_id: int) -> None:
+        store.write("first_receipts", rows, batch_id)
+        store.commit(batch_id)
 
+    return _run(new.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint), available_now)
 
-def start_dedupe(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
-    """Emit each obs_id once, with its earliest receipt; state is keyed by obs_id in the checkpoint.
 
-    Values cross the pandas state function in exact, zone-free forms: doubles
-    as text (pandas cannot tell NaN from null) and timestamps as epoch
-    microseconds (local wall-clock time is ambiguous around clock changes).
-    """
-    doubles = {f.name for f in MET_OBS_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)}
-    stamps = {f.name for f in MET_OBS_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)}
-
-    def wire_type(f: T.StructField) -> T.StructField:
-        if f.name in doubles:
-            return T.StructField(f.name, T.StringType())
-        if f.name in stamps:
-            return T.StructField(f.name, T.LongType())
-        return f
-
-    wire = T.StructType([wire_type(f) for f in MET_OBS_SCHEMA.fields])
-
-    def encode(c: str):
-        if c in doubles:
-            return F.col(c).cast("string").alias(c)
-        return F.unix_micros(c).alias(c) if c in stamps else F.col(c)
-
-    def decode(c: str):
-        if c in doubles:
-            return F.col(c).cast("double").alias(c)
-        return F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)
-
-    names = MET_OBS_SCHEMA.fieldNames()
-    firsts = stream.select(*[encode(c) for c in names]).groupBy("obs_id").applyInPandasWithState(
-        _first_receipt_fn(), wire, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    deduped = firsts.select(*[decode(c) for c in names])
-    writer = deduped.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), available_now)
+def first_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """The messages emitted by `start_dedupe`."""
+    return BatchStore(spark, base).read("first_receipts", MET_OBS_SCHEMA)
 
 
 # --- small upserted tables -------------------------------------------------------

@@ -128,7 +128,9 @@ def test_hourly_windows_and_late_rows_follow_the_exact_rule(spark, scratch):
 
 def test_dedupe_keeps_first_receipt(spark, scratch):
     rows = _replay(spark, scratch, lambda s, c: met_stream.start_dedupe(s, f"{scratch}/out", c))
-    got = {r["obs_id"]: r for r in spark.read.parquet(f"{scratch}/out").collect()}
+    found = met_stream.first_receipts(spark, f"{scratch}/out").collect()
+    got = {r["obs_id"]: r for r in found}
+    assert len(found) == len(got)
     first = {}
     for r in sorted(rows, key=lambda r: r[3]):
         first.setdefault(r[0], r)

@@ -142,6 +142,7 @@ def cluster_sample_hotspots_job(spark: SparkSession, root: str) -> DataFrame:
 # Weather sensors scored for anomalies, with the values treated as faults rather than readings.
 ANOMALY_SENSORS = ["air_temp_c", "pressure_hpa", "wind_speed_kn", "humidity_pct"]
 MAD_TO_SIGMA = 1.4826
+AAD_TO_SIGMA = 1.2533
 ANOMALY_THRESHOLD = 5.0
 
 
@@ -150,7 +151,9 @@ def sensor_anomaly_scores(met: DataFrame, threshold: float = ANOMALY_THRESHOLD)
 
     A platform's normal behaviour is the median and median absolute deviation
     of each sensor over its own messages (latest receipt per obs_id), from
-    approximate percentiles. Missing values do not score.
+    approximate percentiles. Where more than half of the messages agree exactly,
+    that deviation is 0 and the mean absolute deviation takes its place. Missing
+    values do not score.
     """
     rows = latest_per_key(met.select("obs_id", "received_at", "platform_code", "obs_time", *ANOMALY_SENSORS), "obs_id", "received_at")
     vals = {s: number_or_null(s) for s in ANOMALY_SENSORS}
@@ -159,11 +162,14 @@ def sensor_anomaly_scores(met: DataFrame, threshold: float = ANOMALY_THRESHOLD)
     )
     with_med = rows.join(med, "platform_code")
     dev = with_med.groupBy("platform_code").agg(
-        *[F.percentile_approx(F.abs(v - F.col(f"med_{s}")), 0.5, 10000).alias(f"mad_{s}") for s, v in vals.items()]
+        *[F.percentile_approx(F.abs(v - F.col(f"med_{s}")), 0.5, 10000).alias(f"mad_{s}") for s, v in vals.items()],
+        *[F.avg(F.abs(v - F.col(f"med_{s}"))).alias(f"aad_{s}") for s, v in vals.items()],
     )
     scored = with_med.join(dev, "platform_code")
     z = {
-        s: F.when(F.col(f"mad_{s}") > 0, F.abs(v - F.col(f"med_{s}")) / (F.col(f"mad_{s}") * MAD_TO_SIGMA))
+        s: F.abs(v - F.col(f"med_{s}"))
+        / F.when(F.col(f"mad_{s}") > 0, F.col(f"mad_{s}") * MAD_TO_SIGMA)
+        .when(F.col(f"aad_{s}") > 0, F.col(f"aad_{s}") * AAD_TO_SIGMA)
         for s, v in vals.items()
     }
     best = F.greatest(*[F.struct(F.coalesce(zc, F.lit(-1.0)).alias("z"), F.lit(s).alias("sensor")) for s, zc in z.items()])

@@ -4,27 +4,20 @@ Every still-open point carries the two kept points that bound its segment.
 A round finds, per segment, the interior point farthest from the line through
 the bounds (a partially aggregated min_by, so long tracks are reduced before
 the shuffle); when that distance exceeds the tolerance the point is kept and
-splits the segment, otherwise the segment is closed. Segments whose open
-points number at most `local_limit` are finished in one pandas task each,
-since their size is known to be bounded; longer ones keep splitting in
-distributed rounds, so no unbounded track is ever gathered in one task.
+splits the segment, otherwise the segment is closed. Rounds go on until no
+segment splits, and tracks of every length take the same way.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seagrid.operators.legs import assign_leg, race_boat_rows, track_points
 from seagrid.plans.workspace import materialize
 from seagrid.sources import tables
 
 TRACK = ["leg_no", "platform_code"]
-MAX_ROUNDS = 10_000
-LOCAL_LIMIT = 200_000
 
 
 def _key(prefix: str = "") -> Column:
@@ -40,43 +33,7 @@ def _distance(x: Column, y: Column, lo: Column, hi: Column) -> Column:
     return F.when(norm == 0, to_lo).otherwise(cross / norm)
 
 
-def _finish_segment(tolerance: float):
-    """Pandas function: full recursion inside one bounded segment; returns the kept interior points.
-
-    Times travel as epoch microseconds, which are exact and free of clock changes.
-    """
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t_us", "obs_id"], kind="mergesort").reset_index(drop=True)
-        x = np.concatenate([[pdf["lo_x"].iat[0]], pdf["x"].to_numpy(), [pdf["hi_x"].iat[0]]])
-        y = np.concatenate([[pdf["lo_y"].iat[0]], pdf["y"].to_numpy(), [pdf["hi_y"].iat[0]]])
-        keep = []
-        stack = [(0, len(x) - 1)]
-        while stack:
-            i, j = stack.pop()
-            if j - i < 2:
-                continue
-            xs, ys = x[i + 1 : j], y[i + 1 : j]
-            dx, dy = x[j] - x[i], y[j] - y[i]
-            norm = np.sqrt(dx * dx + dy * dy)
-            if norm == 0:
-                d = np.sqrt((xs - x[i]) ** 2 + (ys - y[i]) ** 2)
-            else:
-                d = np.abs(dx * (y[i] - ys) - (x[i] - xs) * dy) / norm
-            m = int(np.argmax(d))
-            if d[m] > tolerance:
-                keep.append(i + 1 + m)
-                stack.append((i, i + 1 + m))
-                stack.append((i + 1 + m, j))
-        rows = pdf.iloc[[k - 1 for k in keep]]
-        return rows[[*TRACK, "obs_id", "t_us"]]
-
-    return run
-
-
-def simplify_tracks(
-    points: DataFrame, tolerance: float, local_limit: int = LOCAL_LIMIT, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def simplify_tracks(points: DataFrame, tolerance: float) -> DataFrame:
     """Kept points of each track (leg_no, platform_code, obs_id, obs_time, x, y), ordered by (obs_time, obs_id)."""
     pt = points.select(*TRACK, "obs_id", "obs_time", "x", "y")
     node = F.struct(_key().alias("k"), F.col("x").alias("x"), F.col("y").alias("y"))
@@ -87,27 +44,17 @@ def simplify_tracks(
         ends.select(*TRACK, F.col("hi.k.i").alias("obs_id"), F.col("hi.k.t").alias("obs_time")),
     ]
     active = pt.join(ends, TRACK).where((_key() > F.col("lo.k")) & (_key() < F.col("hi.k")))
-    out_schema = T.StructType([pt.schema[c] for c in (*TRACK, "obs_id")] + [T.StructField("t_us", T.LongType())])
-    for _ in range(max_rounds):
+    while True:
         active = materialize(active.withColumn("_seg", F.col("lo.k")), "track_simplify")
         dist = _distance(F.col("x"), F.col("y"), F.col("lo"), F.col("hi"))
         segs = active.withColumn("_d", dist).groupBy(*TRACK, "_seg").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min_by(F.struct(node.alias("n"), F.col("_d").alias("d")), F.struct(-F.col("_d"), _key())).alias("_b"),
+            F.min_by(F.struct(node.alias("n"), F.col("_d").alias("d")), F.struct(-F.col("_d"), _key())).alias("_b")
         )
-        segs = materialize(segs.where(F.col("_b.d") > tolerance), "track_simplify")
-        if segs.limit(1).count() == 0:
-            break
-        small = segs.where(F.col("_n") <= local_limit).select(*TRACK, "_seg")
-        local = active.join(small, [*TRACK, "_seg"], "left_semi").select(
-            *TRACK, "obs_id", F.unix_micros("obs_time").alias("t_us"), "x", "y", "_seg",
-            F.col("lo.x").alias("lo_x"), F.col("lo.y").alias("lo_y"),
-            F.col("hi.x").alias("hi_x"), F.col("hi.y").alias("hi_y"),
+        splits = materialize(
+            segs.where(F.col("_b.d") > tolerance).select(*TRACK, "_seg", F.col("_b.n").alias("_m")), "track_simplify"
         )
-        finished = local.groupBy(*TRACK, "_seg").applyInPandas(_finish_segment(tolerance), out_schema)
-        finished = finished.select(*TRACK, "obs_id", F.timestamp_micros("t_us").alias("obs_time"))
-        kept.append(materialize(finished, "track_simplify"))
-        splits = segs.where(F.col("_n") > local_limit).select(*TRACK, "_seg", F.col("_b.n").alias("_m"))
+        if splits.isEmpty():
+            break
         kept.append(splits.select(*TRACK, F.col("_m.k.i").alias("obs_id"), F.col("_m.k.t").alias("obs_time")))
         k = _key()
         active = active.join(splits, [*TRACK, "_seg"]).where(k != F.col("_m.k")).select(
@@ -115,8 +62,6 @@ def simplify_tracks(
             F.when(k < F.col("_m.k"), F.col("lo")).otherwise(F.col("_m")).alias("lo"),
             F.when(k < F.col("_m.k"), F.col("_m")).otherwise(F.col("hi")).alias("hi"),
         )
-    else:
-        raise RuntimeError("track simplification did not finish")
     out = kept[0]
     for k in kept[1:]:
         out = out.unionByName(k)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 from pyspark.sql import functions as F
 
 from seagrid.operators.grid import approx_cells_per_platform, cell_coverage_per_platform
-from seagrid.operators.models import cluster_hotspots, interpolate_surface, predict_concentration, sensor_anomaly_scores
+from seagrid.operators.models import (
+    ANOMALY_SENSORS,
+    cluster_hotspots,
+    interpolate_surface,
+    predict_concentration,
+    sensor_anomaly_scores,
+)
 from seagrid.sources import tables
 from tests.conftest import data_root
 
@@ -72,3 +79,13 @@ def test_surface_reproduces_a_linear_field_near_the_readings(spark):
     centre = surf[(0.0, 0.0)]
     assert abs(centre["sea_temp_c_interpolated"] - 20.0) < 0.5
     assert all(not math.isnan(r["sea_temp_c_interpolated"]) for r in surf.values())
+
+
+def test_a_spike_of_an_otherwise_constant_sensor_is_scored(spark):
+    # Made-up messages of a sensor that reports one value but for a single spike.
+    at = datetime.datetime(2022, 1, 1)
+    rows = [(i, at, "RB-1", at, 900.0 if i == 7 else 1000.0) for i in range(100)]
+    met = spark.createDataFrame(rows, "obs_id long, received_at timestamp, platform_code string, obs_time timestamp, pressure_hpa double")
+    met = met.withColumns({s: F.lit(None).cast("double") for s in ANOMALY_SENSORS if s != "pressure_hpa"})
+    flagged = sensor_anomaly_scores(met).where("is_anomaly").collect()
+    assert [(r["obs_id"], r["worst_sensor"]) for r in flagged] == [(7, "pressure_hpa")]

@@ -95,13 +95,7 @@ def _tracks(spark):
 
 def test_simplify_in_distributed_rounds(spark):
     df, expected = _tracks(spark)
-    got = {(r["leg_no"], r["platform_code"], r["obs_id"]) for r in simplify_tracks(df, 0.05, local_limit=0).collect()}
-    assert got == expected
-
-
-def test_simplify_with_local_finish(spark):
-    df, expected = _tracks(spark)
-    got = {(r["leg_no"], r["platform_code"], r["obs_id"]) for r in simplify_tracks(df, 0.05, local_limit=50).collect()}
+    got = {(r["leg_no"], r["platform_code"], r["obs_id"]) for r in simplify_tracks(df, 0.05).collect()}
     assert got == expected
 
 

@@ -3,8 +3,8 @@
 Boilerplate often differs in a field: a date, a name, a number. Lines are sorted
 into a tree of fixed depth, first by their number of tokens and then by their
 leading tokens. Tokens with digits are variable from the start; below a leaf the
-tokens that at least half of its lines share are the template and the others
-are variable. Lines that agree with their leaf's template are one template, any
+tokens that more than half of its lines share are the template and the others
+are variable, so two lines are one template only by the tokens both have. Lines that agree with their leaf's template are one template, any
 other line is its own.
 
 A template that occurs in enough documents is boilerplate. Its lines stay in the
@@ -66,7 +66,7 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     spread = held.groupBy("leaf", "key").agg(F.first("line").alias("line"), F.first("lines").alias("lines"))
     spread = materialize(spread.select("leaf", "key", "lines", F.posexplode(F.split("line", " ")).alias("place", "token")), "template_tokens")
     constant = spread.groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("holders"), F.first("lines").alias("lines"))
-    constant = constant.where(2 * F.col("holders") >= F.col("lines")).select("leaf", "place", "token", F.lit(1).alias("agrees"))
+    constant = constant.where(2 * F.col("holders") > F.col("lines")).select("leaf", "place", "token", F.lit(1).alias("agrees"))
     alike = (
         spread.join(constant, ["leaf", "place", "token"], "left")
         .groupBy("leaf", "key")

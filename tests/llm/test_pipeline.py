@@ -45,6 +45,13 @@ def test_prose_with_equal_beginnings_stays(spark):
     assert sum(r.lines_dropped for r in got) == 0
 
 
+def test_unrelated_lines_of_equal_start_and_length_stay(spark):
+    one, other = "In the morning boats leave the quiet harbour early", "In the morning nobody reads these long printed letters"
+    rows = [(i, text, "en", "s", 1) for i, text in enumerate([one, other, other])]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[0] == one and got[1] == other
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     """Documents with invented insults, noise, copies and boilerplate, made up for the test."""

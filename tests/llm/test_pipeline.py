@@ -34,7 +34,8 @@ def test_templates_with_variable_fields_are_dropped_after_the_first(spark):
     got = {r.doc_id: (r.text, r.lines_dropped) for r in got.collect()}
     assert got[0] == (texts[0], 0)
     assert all(got[i] == (own[i], 2) for i in range(1, 5))
-    assert all(got[r[0]] == (r[1], 0) for r in rows[5:])
+    assert got[10] == ("12 34", 1) and got[None] == ("", 1)
+    assert all(got[i] == (text, 0) for i, text, *_ in rows[5:] if i not in (10, None))
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
@@ -45,6 +46,15 @@ def test_prose_with_equal_beginnings_stays(spark):
     assert sum(r.lines_dropped for r in got) == 0
 
 
+def test_an_unchanged_line_is_dropped_from_its_second_document_on(spark):
+    passage = prose(random.Random(4))
+    texts = [f"{passage}\nopened in 1987", f" {passage}\nopened in 1987", "opened in 1988\n12 34"]
+    got = drop_recurring_lines(spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts[:2])], SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in got} == {0: (texts[0], 0), 1: ("", 2)}
+    got = drop_recurring_lines(spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts[1:])], SCHEMA)).collect()
+    assert [r.lines_dropped for r in got] == [0, 0]
+
+
 def test_unrelated_lines_of_equal_start_and_length_stay(spark):
     one, other = "In the morning boats leave the quiet harbour early", "In the morning nobody reads these long printed letters"
     rows = [(i, text, "en", "s", 1) for i, text in enumerate([one, other, other])]

@@ -8,7 +8,8 @@ some substring, so probing the buckets that near finds every code within radius
 r; those are then ranked by their original vectors.
 
 The radius is the smallest one that finds the wanted share of true neighbours
-among a sample. The index and the queries are held in blocks of rows, and each
+among a sample. Where it holds too few codes for a query, as it does far from the
+dense groups, the search of that query goes on to the codes next in distance. The index and the queries are held in blocks of rows, and each
 block of queries meets each block of the index in a task of its own.
 """
 
@@ -29,6 +30,8 @@ SAMPLE = 10_000
 SAMPLE_QUERIES = 250
 #: Share of a sample's true neighbours within the radius.
 WANTED_RECALL = 0.96
+#: Codes of an index block that a query meets at least, as a multiple of the wanted neighbours.
+LEAST_CODES = 10
 SUBSTRINGS = 8
 INDEX_BLOCK, QUERY_BLOCK = 8192, 512
 
@@ -88,6 +91,14 @@ class CodeIndex:
         places = np.flatnonzero(found)
         return places[np.bitwise_count(self.codes[places] ^ code).sum(axis=1) <= radius]
 
+    def around(self, code: np.ndarray, radius: int, least: int) -> np.ndarray:
+        """Places of all codes within the radius, or within the smallest larger one that holds `least` codes or all."""
+        places = self.within(code, radius)
+        if len(places) >= min(least, len(self.codes)):
+            return places
+        apart = np.bitwise_count(self.codes ^ code).sum(axis=1)
+        return np.flatnonzero(apart <= np.sort(apart)[:least][-1])
+
 
 def blocks(rows: DataFrame, size: int, purpose: str) -> DataFrame:
     """Rows (vec_id, vector) in numbered blocks of at most `size`: number, ids, vectors (64-bit floats)."""
@@ -118,8 +129,9 @@ def nearest(vectors: DataFrame, queries: str = "vec_id % 20 = 0", neighbours: in
     vectors has vec_id and embedding; `queries` is the condition that picks the
     queries among them, and all vectors are searched. Vectors that are null,
     zero or hold null or non-finite parts take no part, nor do those of another
-    length than most of the sample. Of rows with equal ids one counts. Ties go to
-    the smaller vec_id. Scores are exact; on average at least nine in ten of the
+    length than most of the sample. Of rows with equal ids one counts. Every query
+    gets `neighbours` rows, or all other vectors if there are fewer. Ties go to the
+    smaller vec_id. Scores are exact; on average at least nine in ten of the
     true neighbours are found.
     """
     rows = materialize(usable(vectors), "neighbour_vectors")
@@ -144,7 +156,7 @@ def nearest(vectors: DataFrame, queries: str = "vec_id % 20 = 0", neighbours: in
                 held, wanted = (np.frombuffer(row[c], "<f8").reshape(-1, length) for c in ("vectors", "query_vectors"))
                 table, found = CodeIndex(coder.codes(held)), []
                 for query, vector, code in zip(query_ids.tolist(), wanted, coder.codes(wanted), strict=True):
-                    near = table.within(code, coder.radius)
+                    near = table.around(code, coder.radius, LEAST_CODES * neighbours + 1)
                     near = near[ids[near] != query]
                     # Summed row by row, so that equal vectors get equal scores in any block.
                     score = (held[near] * vector).sum(axis=1)

@@ -34,6 +34,24 @@ def test_recall_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0)).count() == 0
 
 
+def test_queries_far_from_the_dense_groups_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(12, 32))[rng.integers(0, 12, 3000)] + rng.normal(size=(3000, 32)) * 0.15
+    lone = np.arange(0, 3000, 200)
+    vectors[lone] = rng.normal(size=(len(lone), 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(table).collect()
+    found = {}
+    for r in got:
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(found) == 150 and {len(f) for f in found.values()} == {20}
+    score = vectors @ vectors.T
+    np.fill_diagonal(score, -np.inf)
+    assert np.mean([len(found[q] & set(np.argsort(-score[q])[:20].tolist())) for q in found]) >= 0.9 * 20
+    few = neighbours.nearest(table.where("vec_id < 15")).collect()
+    assert [(r.query_id, r.rank) for r in sorted(few, key=lambda r: r["rank"])] == [(0, i) for i in range(1, 15)]
+
+
 def test_probing_finds_every_code_in_the_radius():
     codes = np.random.default_rng(2).integers(0, 256, (3000, 8), dtype=np.uint8)
     index = neighbours.CodeIndex(codes)

@@ -31,8 +31,10 @@ COMMON_WORDS = {
 }
 #: Least words before the common words are judged, and least characters before the character classes are.
 LEAST_WORDS, LEAST_CHARS = 50, 200
-#: Largest Jensen-Shannon distance (0 to 1) from the nearest language.
-CHARS_APART, WORDS_APART = 0.13, 0.5
+#: Largest Jensen-Shannon distance (0 to 1) of the characters from the nearest language.
+CHARS_APART = 0.13
+#: Largest distance of the common words from a language, as a part of the distance that a text without any has from it.
+WORDS_APART = 0.93
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CLASSES = 8
@@ -137,10 +139,12 @@ def judge(histograms: np.ndarray, references: np.ndarray) -> tuple[np.ndarray, n
     if not len(references):
         return np.zeros(len(histograms)), np.zeros(len(histograms)), np.ones(len(histograms), dtype=bool)
     chars = distance(histograms[:, :CLASSES], references[:, :CLASSES]).min(axis=1)
-    words = distance(histograms[:, CLASSES:], references[:, CLASSES:]).min(axis=1)
+    words = distance(histograms[:, CLASSES:], references[:, CLASSES:])
+    wordless = np.eye(1, len(VOCABULARY) + 1, len(VOCABULARY))
+    foreign = (words > WORDS_APART * distance(wordless, references[:, CLASSES:])).all(axis=1)
     strange = (chars > CHARS_APART) & (histograms[:, :CLASSES].sum(axis=1) >= LEAST_CHARS)
-    strange |= (words > WORDS_APART) & (histograms[:, CLASSES:].sum(axis=1) >= LEAST_WORDS)
-    return chars, words, ~strange
+    strange |= foreign & (histograms[:, CLASSES:].sum(axis=1) >= LEAST_WORDS)
+    return chars, words.min(axis=1), ~strange
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -44,6 +44,21 @@ def test_tables_and_noise_are_far_from_prose(spark):
     assert all(kept[i] for i in range(60) if not kept[i] is None and len(set(clean[i].split())) > 10) and not kept[60] and not kept[61]
 
 
+def test_text_of_ordinary_characters_without_common_words_is_rejected(spark):
+    rng = random.Random(5)
+
+    def invented(found):
+        return "".join(rng.choices("bcdgklmz", k=len(found[0])))
+
+    # Texts of which about a quarter are common words, and one of made-up words with the same letters, lengths and marks.
+    clean = [re.sub("[a-z]+", lambda m: m[0] if rng.random() < 0.4 else invented(m), prose(rng, 200)) for _ in range(60)]
+    strange = re.sub("[a-z]+", invented, clean[0].lower()).replace(". b", ". B")
+    rows = [(i, t, "en", "x") for i, t in enumerate(clean)] + [(60, strange, None, "x")]
+    got = {r.doc_id: r for r in profile_rules.apply_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[60].chars_distance < profile_rules.CHARS_APART and not got[60].base_failed and not got[60].kept
+    assert all(got[i].kept for i in range(60) if not got[i].base_failed) and not got[0].base_failed
+
+
 def test_distance_is_zero_for_equal_and_one_for_disjoint():
     p = np.array([[1.0, 1, 0, 0], [0, 0, 2, 2]])
     assert np.allclose(profile_rules.distance(p, p), [[0, 1], [1, 0]])

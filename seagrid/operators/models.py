@@ -8,6 +8,7 @@ statistics come from approximate percentiles aggregated per platform.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -21,10 +22,13 @@ from seagrid.functions.timeparts import MICROS_PER_DAY, micros
 from seagrid.operators.grid import number_or_null
 from seagrid.operators.positions import filter_valid_positions
 from seagrid.operators.sequences import latest_per_key
+from seagrid.plans.workspace import materialize
 from seagrid.sources import tables
 
 # Samples from this instant (UTC) on form the last part of the race, which is scored.
 SCORING_START = "2022-04-01T00:00:00Z"
+# Width of the rings in which the surface is filled away from the readings.
+RING_CELLS = 8
 
 
 def _unit_vector(lat: Column, lon: Column) -> list[Column]:
@@ -187,12 +191,14 @@ def met_sensor_anomaly_scores_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interpolate_surface(readings: DataFrame, value: str = "sea_temp_c", radius_cells: int = 2, power: float = 2.0) -> DataFrame:
-    """Inverse-distance-weighted surface on the 1° grid around the readings.
+    """Inverse-distance-weighted surface on the whole 1° grid.
 
     Readings are first averaged per 1° cell; every grid node within
     `radius_cells` of an occupied cell receives the weighted mean of the cell
     means in reach, weighted by count / distance^power (a node on a cell
-    centre takes that cell's mean). Longitudes wrap at the antimeridian.
+    centre takes that cell's mean). Longitudes wrap at the antimeridian. The
+    nodes beyond are filled in rings of RING_CELLS cells from the nodes filled
+    before, weighted by 1 / distance^power; they have no readings and a null `nearest_nm`.
     """
     v = number_or_null(value)
     rows = filter_valid_positions(readings, "Latitude", "Longitude").where(v.isNotNull())
@@ -208,11 +214,33 @@ def interpolate_surface(readings: DataFrame, value: str = "sea_temp_c", radius_c
     ).where(F.col("grid_lat").between(-90.0, 90.0))
     d = great_circle_nm("grid_lat", "grid_lon", "p_lat", "p_lon")
     w = F.col("c_n") / F.pow(F.greatest(d, F.lit(1e-6)), power)
-    return nodes.groupBy("grid_lat", "grid_lon").agg(
+    near = nodes.groupBy("grid_lat", "grid_lon").agg(
         (F.sum(w * F.col("c_mean")) / F.sum(w)).alias(f"{value}_interpolated"),
         F.sum("c_n").alias("n_readings"),
         F.min(d).alias("nearest_nm"),
     )
+    return fill_grid(materialize(near, "surface_near"), f"{value}_interpolated", power)
+
+
+def fill_grid(near: DataFrame, value: str, power: float) -> DataFrame:
+    """Rows of `near` and one for each other node of the 1° grid, filled outwards; none if `near` is empty."""
+    steps = F.array(*[F.lit(float(d)) for d in range(-RING_CELLS, RING_CELLS + 1)])
+    node = ["grid_lat", "grid_lon"]
+    rings = [near.select(*node, value)]
+    while not rings[-1].isEmpty():
+        around = rings[-1].withColumn("_dl", F.explode(steps)).withColumn("_dn", F.explode(steps)).select(
+            F.col("grid_lat").alias("f_lat"), F.col("grid_lon").alias("f_lon"), value,
+            (F.col("grid_lat") + F.col("_dl")).alias("grid_lat"),
+            ((F.col("grid_lon") + F.col("_dn") + 540.0) % 360.0 - 180.0).alias("grid_lon"),
+        ).where(F.col("grid_lat").between(-90.0, 90.0))
+        # A ring's neighbours lie in it, in the one before or in the next.
+        for filled in rings[-2:]:
+            around = around.join(filled.select(*node), node, "left_anti")
+        w = 1 / F.pow(F.greatest(great_circle_nm("grid_lat", "grid_lon", "f_lat", "f_lon"), F.lit(1e-6)), power)
+        ring = around.groupBy(*node).agg((F.sum(w * F.col(value)) / F.sum(w)).alias(value))
+        rings.append(materialize(ring, "surface_ring"))
+    beyond = [r.select(*node, value, F.lit(0).cast("long").alias("n_readings"), F.lit(None).cast("double").alias("nearest_nm")) for r in rings[1:]]
+    return reduce(DataFrame.unionByName, beyond, near)
 
 
 def interpolate_sea_temp_surface_job(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,15 @@ def test_surface_reproduces_a_linear_field_near_the_readings(spark):
     assert all(not math.isnan(r["sea_temp_c_interpolated"]) for r in surf.values())
 
 
+def test_surface_covers_the_whole_grid(spark):
+    rows = [(i, "RV-1", None, la, lo, t, 35.0, None, None, None, "ok") for i, (la, lo, t) in enumerate([(50.0, 179.0, 10.0), (-40.0, -30.0, 20.0)])]
+    surf = interpolate_surface(spark.createDataFrame(rows, tables.OSU_READINGS_SCHEMA)).collect()
+    assert len(surf) == len({(r["grid_lat"], r["grid_lon"]) for r in surf}) == 181 * 360
+    assert all(10.0 - 1e-9 <= r["sea_temp_c_interpolated"] <= 20.0 + 1e-9 for r in surf)
+    assert sum(r["n_readings"] > 0 for r in surf) == 50
+    assert interpolate_surface(spark.createDataFrame([], tables.OSU_READINGS_SCHEMA)).count() == 0
+
+
 def test_a_spike_of_an_otherwise_constant_sensor_is_scored(spark):
     # Made-up messages of a sensor that reports one value but for a single spike.
     at = datetime.datetime(2022, 1, 1)

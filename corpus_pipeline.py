@@ -40,8 +40,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return keep(docs, neardup.near_duplicates(docs).where("kept"))
+    """One document of each group that shares at least 80 percent of its shingles."""
+    return keep(docs, neardup.near_duplicates(docs, percent=80).where("kept"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

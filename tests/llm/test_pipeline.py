@@ -80,6 +80,13 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+def test_copies_that_share_four_fifths_of_their_shingles_are_kept_once(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 1) for i, t in enumerate([words, changed])], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()] == [0]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tables):
     pieces = corpus_pipeline.run(spark, tables).collect()
     kept = {r.doc_id for r in pieces}

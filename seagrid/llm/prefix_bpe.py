@@ -16,6 +16,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import sys
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +30,7 @@ from seagrid.llm.bpe import BYTE_LEVEL_PATTERN, SPACE, text_slices, vocabulary,
 from seagrid.sources.tables import load_table
 
 #: Memory, in bytes, for the ids of recurring pieces of text in one Python worker.
-KEPT_BYTES = 32 << 20
+KEPT_BYTES = 128 << 20
 #: Characters of a text that are encoded at once.
 SEGMENT = 1 << 20
 LETTERS = 256
@@ -47,23 +49,42 @@ def common_prefix(a: bytes | str, b: bytes | str) -> int:
 
 
 class PieceTable(dict):
-    """Ids of pieces of text, computed when first asked for; starts anew when `most` bytes are held."""
+    """Ids of pieces of text, computed when first asked for, in about `most` bytes of memory.
+
+    When half of that is used, the content becomes the older generation, of which
+    only what is asked for again is kept.
+    """
 
     def __init__(self, encode, most: int = KEPT_BYTES):
-        self.encode, self.most, self.held = encode, most, 0
+        self.encode, self.most, self.held, self.older = encode, most // 2, 0, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
-        # Strings and dictionary entries take about 200 bytes beside their content.
-        self.held += 200 + 4 * len(piece) + len(ids)
-        if self.held > self.most:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        size = sys.getsizeof(piece) + sys.getsizeof(ids) + 100
+        if self.held + size > self.most:
+            self.older, self.held = dict(self), 0
             self.clear()
-            self.held = 0
-        else:
+        if size <= self.most:
             self[piece] = ids
+            self.held += size
         return ids
 
 
+class Neighbours(dict):
+    """Whether token b can follow token a within a word, by a * size + b; computed when first asked for."""
+
+    def __init__(self, bpe: PrefixBpe, most: int = 1 << 18):
+        self.bpe, self.most = bpe, most
+
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= self.most:
+            self.clear()
+        found = self[key] = self.bpe._stay_apart(*divmod(key, self.bpe.size), self.bpe.size)
+        return found
+
+
 class PrefixBpe:
     """Encoder and decoder for a rank file: lines of a token in base64 and its rank.
 
@@ -85,7 +106,7 @@ class PrefixBpe:
         self.left, self.right = list(range(self.size)), list(range(self.size))
         for token in range(LETTERS, self.size):
             self.left[token], self.right[token] = self._halves(token)
-        self.apart_before: dict[int, bool] = {}
+        self.apart = Neighbours(self)
 
         self.endings = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, token in enumerate(self.tokens):
@@ -98,8 +119,8 @@ class PrefixBpe:
         self.cut = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.boundary = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
         self.space_before_space = re.compile(f" (?:[{SPACE}]|\\Z)")
-        self.pieces = PieceTable(self._encode_piece, KEPT_BYTES // 2)
-        self.after_space = PieceTable(lambda piece: self._encode_piece(" " + piece), KEPT_BYTES // 2)
+        self.pieces = PieceTable(self._encode_piece, KEPT_BYTES // 8)
+        self.after_space = PieceTable(lambda piece: self._encode_piece(" " + piece), KEPT_BYTES // 8 * 7)
 
     def _halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge makes a token."""
@@ -126,23 +147,43 @@ class PrefixBpe:
                 until, b = b + 1, self.left[b]
         return False
 
-    def follows(self, a: int, b: int) -> bool:
-        """Whether token b can come directly after token a in the encoding of a word."""
-        key = a * self.size + b
-        found = self.apart_before.get(key)
-        if found is None:
-            if len(self.apart_before) > 1 << 18:
-                self.apart_before.clear()
-            found = self.apart_before[key] = self._stay_apart(a, b, self.size)
-        return found
+    def fill(self, table: list[int], data: bytes, end: int) -> None:
+        """Continue a table of last tokens up to the first `end` bytes of a word."""
+        size, sizes, apart = self.size, self.sizes, self.apart
+        done = len(table)
+        first = max(0, done - self.longest)
+        at_first = first + 1
+        for at, token in self.endings.iter(data[first:end].decode("latin-1")):
+            at += at_first
+            if at == done:
+                start = at - sizes[token]
+                if not start or apart[table[start] * size + token]:
+                    table.append(token)
+                    done += 1
+
+    def last_to_first(self, table: list[int]) -> list[int]:
+        """The encoding that a table of last tokens holds, read from its end."""
+        out, end, sizes = [], len(table) - 1, self.sizes
+        while end:
+            token = table[end]
+            out.append(token)
+            end -= sizes[token]
+        return out[::-1]
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for word in self.pattern.findall(piece):
+        ids = array("I")
+        # Letters alone, also after a space, are one match of the pattern.
+        alone = piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+        for word in [piece] if alone else self.pattern.findall(piece):
             data = word.encode("utf-8")
             whole = self.ids.get(data)
-            ids += PrefixTable(self, data).ids() if whole is None else [whole]
-        return np.array(ids, dtype="<u4").tobytes()
+            if whole is None:
+                table = [-1]
+                self.fill(table, data, len(data))
+                ids.extend(self.last_to_first(table))
+            else:
+                ids.append(whole)
+        return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; a null text counts as empty."""
@@ -211,40 +252,26 @@ class PrefixTable:
         Entries of the common start are kept. Once as many entries in a row as
         the longest token has bytes equal the old ones, all later ones do too.
         """
-        bpe, old = self.bpe, self.last
-        sizes, follows = bpe.sizes, bpe.follows
+        old, longest = self.last, self.bpe.longest
         kept = common_prefix(self.data, data)
-        done = kept
         shift = len(data) - len(self.data)
         most = min(len(data), len(self.data)) - kept
-        same = common_prefix(self.data[::-1][:most], data[::-1][:most]) if most else 0
-        table = old[: kept + 1]
-        agreed = 0
-        first = max(0, kept + 1 - bpe.longest)
-        for at, token in bpe.endings.iter(data[first:].decode("latin-1")):
-            end = first + at + 1
-            if end <= done:
-                continue
-            start = end - sizes[token]
-            if start < 0 or (start and not follows(table[start], token)):
-                continue
-            table.append(token)
-            done = end
-            if same and end > len(data) - same:
-                agreed = agreed + 1 if old[end - shift] == token else 0
-                if agreed == bpe.longest:
-                    table += old[end + 1 - shift :]
-                    break
-        self.filled = done - kept
+        changed = len(data) - common_prefix(self.data[::-1][:most], data[::-1][:most])
+        table, end, step = old[: kept + 1], kept, 2 * longest
+        while end < len(data):
+            end = min(len(data), max(end, changed) + step)
+            self.bpe.fill(table, data, end)
+            step *= 2
+            window = slice(end + 1 - longest - shift, end + 1 - shift)
+            if end - longest >= changed and table[-longest:] == old[window]:
+                table += old[end + 1 - shift :]
+                break
+        self.filled = end - kept
         self.data, self.last = data, table
 
     def ids(self) -> list[int]:
-        """The word's encoding, read from its end."""
-        out, end = [], len(self.data)
-        while end:
-            out.append(self.last[end])
-            end -= self.bpe.sizes[out[-1]]
-        return out[::-1]
+        """The word's encoding."""
+        return self.bpe.last_to_first(self.last)
 
 
 @lru_cache(maxsize=2)

@@ -84,7 +84,7 @@ def test_small_tables_of_kept_pieces_change_nothing(bpe):
     table = prefix_bpe.PieceTable(bpe._encode_piece, 1000)
     for text in random_texts(50) * 2:
         assert table[text] == bpe._encode_piece(text)
-        assert table.held <= 1000
+        assert table.held <= 500
 
 
 def test_ranks_that_no_merges_give_are_rejected():

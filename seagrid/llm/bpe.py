@@ -13,6 +13,7 @@ pieces met so far are kept in a bounded table, since most words recur.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import json
 import os
@@ -33,8 +34,10 @@ from seagrid.sources.tables import load_table
 SPACE = "\t-\r \x85\xa0  -     　"
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_MERGE = np.int64(1 << 62)
-#: Pieces of text whose ids are kept by one Python worker; the table starts anew when it is full.
-KEPT_PIECES = 700_000
+#: Memory, in bytes, for the ids of recurring pieces of text in one Python worker.
+KEPT_BYTES = 96 << 20
+#: Bytes of text that are encoded at once.
+SLICE_BYTES = 1 << 21
 #: Symbols in the trees that advance together.
 TREE_SYMBOLS = 1 << 16
 
@@ -94,7 +97,10 @@ class Bpe:
             self.byte_decoder = [
                 bytes(back[c] for c in t) if all(c in back for c in t) else t.encode() for t in self.tokens
             ]
+        # When the newer half of the kept pieces is full, it becomes the older one.
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, NO_MERGE where the pair does not merge; -1 is no symbol."""
@@ -200,6 +206,8 @@ class Bpe:
         for piece, count in zip(pieces, counts, strict=True):
             self.kept[piece] = ids[start] if count == 1 else b"".join(ids[start : start + count])
             start += count
+        # Strings, their ids and dictionary entries take about 200 bytes beside their content.
+        self.held += 200 * len(pieces) + 2 * sum(map(len, pieces)) + sum(map(len, ids))
 
     def _pieces(self, text: str) -> list[str]:
         if self.plain_split and text.isascii() and not re.search("[\x1c-\x1f]", text):
@@ -212,10 +220,13 @@ class Bpe:
             self.special.split(t) if any(m in t for m in self.marks) else [t] for t in (t or "" for t in texts)
         ]
         cut = [[self._pieces(s) if s not in self.special_ids else s for s in p] for p in parts]
-        if len(self.kept) > KEPT_PIECES:
-            self.kept.clear()
-        met = set().union(*(s for p in cut for s in p if isinstance(s, list)))
-        self._learn(list(met.difference(self.kept)))
+        if self.held > KEPT_BYTES // 2:
+            self.older, self.kept, self.held = self.kept, {}, 0
+        new = set().union(*(s for p in cut for s in p if isinstance(s, list))).difference(self.kept)
+        known = new.intersection(self.older)
+        self.kept.update(zip(known, map(self.older.__getitem__, known), strict=True))
+        self.held += 220 * len(known)
+        self._learn(list(new.difference(known)))
         get = self.kept.__getitem__
         return [
             b"".join(self.special_ids[s] if isinstance(s, str) else b"".join(map(get, s)) for s in p) for p in cut
@@ -245,8 +256,22 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def text_slices(texts: pa.Array, most: int = 1 << 22):
-    """(start, end) ranges of a column of texts holding about `most` bytes each, so memory stays bounded."""
+def _find_trim():
+    try:
+        return ctypes.CDLL(None).malloc_trim
+    except (AttributeError, OSError, TypeError):  # C libraries other than glibc give memory back by themselves
+        return lambda pad: 0
+
+
+_trim = _find_trim()
+
+
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES):
+    """(start, end) ranges of a column of texts holding about `most` bytes each, so memory stays bounded.
+
+    After the last one, freed memory goes back to the system: Python workers
+    live on through later stages and would hold it beside their executor.
+    """
     start = held = 0
     for i, n in enumerate(pc.binary_length(texts).to_pylist()):
         if held and held + (n or 0) > most:
@@ -255,6 +280,8 @@ def text_slices(texts: pa.Array, most: int = 1 << 22):
         held += n or 0
     if start < len(texts):
         yield start, len(texts)
+    pa.default_memory_pool().release_unused()
+    _trim(0)
 
 
 def encode_documents(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:

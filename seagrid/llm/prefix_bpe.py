@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import sys
 from array import array
 from functools import lru_cache
 
@@ -62,7 +61,8 @@ class PieceTable(dict):
         ids = self.older.get(piece)
         if ids is None:
             ids = self.encode(piece)
-        size = sys.getsizeof(piece) + sys.getsizeof(ids) + 100
+        # Strings, their ids and dictionary entries take about 200 bytes beside their content.
+        size = 200 + 2 * len(piece) + len(ids)
         if self.held + size > self.most:
             self.older, self.held = dict(self), 0
             self.clear()

@@ -13,16 +13,15 @@ ascending order with their codes, and is decoded on its own.
 from __future__ import annotations
 
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seagrid.llm.bpe import BYTE_LEVEL_PATTERN, codec, text_slices, vocabulary, vocabulary_path
+from seagrid.llm.bpe import text_slices, vocabulary, vocabulary_path
+from seagrid.llm.library_tokens import encoder
 from seagrid.plans.workspace import materialize, new_work_dir
 from seagrid.sources.tables import load_table
 
@@ -89,15 +88,6 @@ class Codes:
         return out
 
 
-@lru_cache(maxsize=2)
-def byte_level_encoder(text: str) -> tiktoken.Encoding:
-    """A fast encoder for a byte-level vocabulary file's content; its ids equal the file's own."""
-    bpe = codec(text)
-    special = {t: int(np.frombuffer(i, "<u4")[0]) for t, i in bpe.special_ids.items()}
-    ranks = {b: i for i, b in enumerate(bpe.byte_decoder) if i not in special.values()}
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 def write_token_table(docs: DataFrame, vocabulary_file: str, path: str, end_id: int = 2) -> None:
     """Encode documents and write their ids, each followed by `end_id`, in ascending order of doc_id.
 
@@ -110,7 +100,7 @@ def write_token_table(docs: DataFrame, vocabulary_file: str, path: str, end_id:
 
     def run(batches):
         part, segment, start = TaskContext.get().partitionId(), 0, 0
-        encoder = byte_level_encoder(held.value)
+        encode = encoder(held.value).encode
         doc_ids, coded, tokens = [], [], 0
 
         def close():
@@ -133,7 +123,7 @@ def write_token_table(docs: DataFrame, vocabulary_file: str, path: str, end_id:
             for a, b in text_slices(batch.column(1)):
                 for doc_id, text in zip(batch.column(0)[a:b].to_pylist(), batch.column(1)[a:b].to_pylist(), strict=True):
                     doc_ids.append(doc_id)
-                    coded.append(np.concatenate([encoder.encode_to_numpy(text or "", allowed_special="all"), end]))
+                    coded.append(np.concatenate([encode(text), end]))
                     tokens += len(coded[-1])
                     if tokens >= SEGMENT_TOKENS:
                         yield close()

@@ -8,6 +8,8 @@ corpus share a hash with a chance of about one in 2**64 per pair.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -21,6 +23,16 @@ STEP, WINDOW_STEP, MIX = (np.uint64(int(x) | 1) for x in _random.integers(1, 2**
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 
 
+def segments(text, border: re.Pattern, size: int = 1 << 20) -> Iterator:
+    """Consecutive parts of a long text (or bytes) of about `size`, cut at the next place where `border` matches."""
+    start = 0
+    while start < len(text):
+        found = border.search(text, start + size) if len(text) - start > size else None
+        end = found.start() if found else len(text)
+        yield text[start:end]
+        start = end
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit hashes evenly."""
     h = (h ^ (h >> np.uint64(32))) * MIX

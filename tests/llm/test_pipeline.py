@@ -102,3 +102,21 @@ def test_stages_take_an_empty_table(spark, tables):
         out = stage(spark, docs, tables)
         assert out.columns == docs.columns and out.count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tables).count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id_leave_once(spark):
+    rng = random.Random(8)
+    one, other, third = (prose(rng, 100) for _ in range(3))
+    rows = [(1, one), (1, one), (1, one), (None, other), (None, other), (None, third), (7, third), (2, None), (2, None)]
+    docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], SCHEMA)
+    got = corpus_pipeline.one_of_each(spark, docs, "")
+    assert got.columns == docs.columns
+    texts = [r.text for r in got.collect()]
+    assert sorted(map(str, texts)) == sorted([one, other, third, "None"])
+
+
+def test_a_clean_row_without_an_id_keeps_no_toxic_one(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 300")
+    anonymous = docs.selectExpr("CASE WHEN doc_id >= 250 THEN null ELSE doc_id END AS doc_id", "text", "lang", "source", "n_chars")
+    left = corpus_pipeline.clean_language(spark, anonymous, tables).where("doc_id IS NULL").collect()
+    assert len(left) >= 40 and sum("zworglish" in r.text for r in left) <= 1

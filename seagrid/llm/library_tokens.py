@@ -19,7 +19,7 @@ from seagrid.llm.prefix_bpe import PieceTable
 from seagrid.llm.words import segments
 
 #: Memory, in bytes, for the ids of recurring pieces in one Python worker.
-KEPT_BYTES = 96 << 20
+KEPT_BYTES = 256 << 20
 
 
 class LibraryEncoder:
@@ -42,7 +42,9 @@ class LibraryEncoder:
         self.after_space = PieceTable(lambda piece: self._encode(" " + piece), KEPT_BYTES // 8 * 7)
 
     def _encode(self, piece: str) -> bytes:
-        return array(self.kind, self.library.encode(piece, add_special_tokens=False).ids).tobytes()
+        # The fast variant leaves out the offsets of tokens.
+        found = self.library.encode_batch_fast([piece], add_special_tokens=False)[0]
+        return array(self.kind, found.ids).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; a null text counts as empty."""

@@ -85,6 +85,10 @@ def write_table_overwrite(df: DataFrame, namespace: str, table: str, properties=
     before that call, the old content stays. The version before stays too, for
     readers that have already planned on it, until the next replacement.
 
+    An ordinary table under the public name, as other tools make it, becomes a
+    version first. It is renamed only once the new content is written, and gets
+    its name back if the view can't be made.
+
     `properties` may be a dict or a callable returning one; it is evaluated
     after the content is written (so it can report metrics observed during the
     write) and stored with the table when it becomes visible.
@@ -93,10 +97,18 @@ def write_table_overwrite(df: DataFrame, namespace: str, table: str, properties=
     require_namespace(spark, namespace)
     version = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
     before = current_version(spark, namespace, table)
+    renamed = False
     try:
         df.write.format("parquet").mode("error").saveAsTable(qualified(namespace, version))
-        _point(spark, namespace, table, version, (properties() if callable(properties) else properties) or {})
+        items = (properties() if callable(properties) else properties) or {}
+        if before is None and table_exists(spark, namespace, table) and not _is_view(spark, namespace, table):
+            before = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+            spark.sql(f"ALTER TABLE {qualified(namespace, table)} RENAME TO {qualified(namespace, before)}")
+            renamed = True
+        _point(spark, namespace, table, version, items)
     except Exception:
+        if renamed:
+            spark.sql(f"ALTER TABLE {qualified(namespace, before)} RENAME TO {qualified(namespace, table)}")
         spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, version)}")
         raise
     for old in _version_tables(spark, namespace, table):
@@ -104,6 +116,10 @@ def write_table_overwrite(df: DataFrame, namespace: str, table: str, properties=
             spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, old)}")
 
 
+def _is_view(spark: SparkSession, namespace: str, table: str) -> bool:
+    return spark.catalog.getTable(f"{check_namespace(namespace)}.{_check_table(table)}").tableType == "VIEW"
+
+
 def current_version(spark: SparkSession, namespace: str, table: str) -> str | None:
     """The managed table a published name shows, or None if nothing is published."""
     if not table_exists(spark, namespace, table):

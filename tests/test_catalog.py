@@ -119,3 +119,27 @@ def test_resume_rebuilds_only_missing_or_stale(spark, odd, scratch):
     for s in ALL_DATASETS:
         x, y = catalog.read_table(spark, ns, s.table), catalog.read_table(spark, full, s.table)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_an_ordinary_table_is_replaced_and_restored_on_failure(spark, monkeypatch):
+    ns = _ns()
+    catalog.ensure_namespace(spark, ns)
+    spark.range(5).write.saveAsTable(f"{ns}.met_data")
+    spark.range(1).write.saveAsTable(f"{ns}.sibling")
+    failing = spark.range(10).select(F.assert_true(F.col("id") < 3).alias("id"))
+    with pytest.raises(Exception):
+        catalog.write_table_overwrite(failing, ns, "met_data")
+    assert catalog.read_table(spark, ns, "met_data").count() == 5
+
+    def no_view(*_):
+        raise RuntimeError("no view")
+
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "_point", no_view)
+        with pytest.raises(RuntimeError, match="no view"):
+            catalog.write_table_overwrite(spark.range(7), ns, "met_data")
+    assert catalog.read_table(spark, ns, "met_data").count() == 5
+    for rows in (7, 8, 9):
+        catalog.write_table_overwrite(spark.range(rows), ns, "met_data")
+        assert catalog.read_table(spark, ns, "met_data").count() == rows
+    assert catalog.list_tables(spark, ns) == ["met_data", "sibling"]

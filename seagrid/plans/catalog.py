@@ -93,27 +93,58 @@ def write_table_overwrite(df: DataFrame, namespace: str, table: str, properties=
     after the content is written (so it can report metrics observed during the
     write) and stored with the table when it becomes visible.
     """
-    spark = df.sparkSession
+    write_tables_together(df.sparkSession, namespace, {table: (df, properties)})
+
+
+def write_tables_together(spark: SparkSession, namespace: str, contents: dict[str, tuple]) -> None:
+    """Create or replace several published tables, {name: (content, properties)}, as `write_table_overwrite` does.
+
+    All contents are written before the first name is switched, which takes one
+    catalog call each. If anything fails, names that were switched show their
+    old content again.
+    """
     require_namespace(spark, namespace)
-    version = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
-    before = current_version(spark, namespace, table)
-    renamed = False
+    written: dict[str, str] = {}
+    undo = []
+    before = {table: current_version(spark, namespace, table) for table in contents}
     try:
-        df.write.format("parquet").mode("error").saveAsTable(qualified(namespace, version))
-        items = (properties() if callable(properties) else properties) or {}
-        if before is None and table_exists(spark, namespace, table) and not _is_view(spark, namespace, table):
-            before = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
-            spark.sql(f"ALTER TABLE {qualified(namespace, table)} RENAME TO {qualified(namespace, before)}")
-            renamed = True
-        _point(spark, namespace, table, version, items)
+        records = {}
+        for table, (df, properties) in contents.items():
+            written[table] = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+            df.write.format("parquet").mode("error").saveAsTable(qualified(namespace, written[table]))
+            records[table] = (properties() if callable(properties) else properties) or {}
+        for table, version in written.items():
+            undo.append(_set_aside(spark, namespace, table, before))
+            _point(spark, namespace, table, version, records[table])
     except Exception:
-        if renamed:
-            spark.sql(f"ALTER TABLE {qualified(namespace, before)} RENAME TO {qualified(namespace, table)}")
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, version)}")
+        for restore in reversed(undo):
+            restore()
+        for version in written.values():
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, version)}")
         raise
-    for old in _version_tables(spark, namespace, table):
-        if not any(v and old.lower().startswith(v.lower()) for v in (version, before)):
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, old)}")
+    for table, version in written.items():
+        for old in _version_tables(spark, namespace, table):
+            if not any(v and old.lower().startswith(v.lower()) for v in (version, before[table])):
+                spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, old)}")
+
+
+def _set_aside(spark: SparkSession, namespace: str, table: str, before: dict[str, str | None]):
+    """Make room for a new view of a published name; returns a function that brings back what was there."""
+    name = qualified(namespace, table)
+    if not table_exists(spark, namespace, table):
+        return lambda: spark.sql(f"DROP VIEW IF EXISTS {name}")
+    if _is_view(spark, namespace, table):
+        kept = {k: v for k, v in table_properties(spark, namespace, table).items() if k.startswith("seagrid.")}
+        return lambda: _point(spark, namespace, table, before[table], kept)
+    before[table] = f"{table}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    aside = qualified(namespace, before[table])
+    spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+
+    def restore():
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+
+    return restore
 
 
 def _is_view(spark: SparkSession, namespace: str, table: str) -> bool:

@@ -131,8 +131,12 @@ def test_an_ordinary_table_is_replaced_and_restored_on_failure(spark, monkeypatc
         catalog.write_table_overwrite(failing, ns, "met_data")
     assert catalog.read_table(spark, ns, "met_data").count() == 5
 
-    def no_view(*_):
-        raise RuntimeError("no view")
+    point = catalog._point
+
+    def no_view(spark, namespace, table, version, properties):
+        if table == "met_data":
+            raise RuntimeError("no view")
+        point(spark, namespace, table, version, properties)
 
     with monkeypatch.context() as m:
         m.setattr(catalog, "_point", no_view)
@@ -143,3 +147,28 @@ def test_an_ordinary_table_is_replaced_and_restored_on_failure(spark, monkeypatc
         catalog.write_table_overwrite(spark.range(rows), ns, "met_data")
         assert catalog.read_table(spark, ns, "met_data").count() == rows
     assert catalog.list_tables(spark, ns) == ["met_data", "sibling"]
+
+
+def test_tables_written_together_change_together(spark, monkeypatch):
+    ns = _ns()
+    catalog.ensure_namespace(spark, ns)
+    catalog.write_table_overwrite(spark.range(1), ns, "a", {"seagrid.note": "old"})
+    spark.range(2).write.saveAsTable(f"{ns}.b")
+    point, calls = catalog._point, []
+
+    def fail_at_last(spark, namespace, table, version, properties):
+        calls.append(table)
+        if calls == ["a", "b", "c"]:
+            raise RuntimeError("catalog gone for a moment")
+        point(spark, namespace, table, version, properties)
+
+    contents = {t: (spark.range(9), None) for t in "abc"}
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "_point", fail_at_last)
+        with pytest.raises(RuntimeError, match="for a moment"):
+            catalog.write_tables_together(spark, ns, contents)
+    assert [catalog.read_table(spark, ns, t).count() for t in "ab"] == [1, 2]
+    assert catalog.table_properties(spark, ns, "a")["seagrid.note"] == "old"
+    assert catalog.list_tables(spark, ns) == ["a", "b"]
+    catalog.write_tables_together(spark, ns, contents)
+    assert [catalog.read_table(spark, ns, t).count() for t in "abc"] == [9, 9, 9]

@@ -23,7 +23,7 @@ from seagrid.operators.positions import enrich_with_grid, filter_valid_positions
 from seagrid.plans import catalog
 from seagrid.plans.datasets import ALL_DATASETS, MET, MP, OSU, DatasetSpec
 from seagrid.plans.workspace import new_namespace
-from seagrid.sources.csv import scan_csv_directory, scan_csv_file
+from seagrid.sources.csv import scan_csv_directory, scan_csv_file, scan_undeclared_csv
 
 log = logging.getLogger(__name__)
 
@@ -129,6 +129,15 @@ def ingest(
     return ingest_frame(spark, spec, open_input(spark, spec, input_root, fmt), namespace, swap)
 
 
+def ingest_undeclared(spark: SparkSession, path: str, lat: str, lon: str, namespace: str, table: str) -> DataFrame:
+    """Publish a CSV file or folder of which only the coordinate columns are known; returns the audit row.
+
+    Column types follow from all values (`scan_undeclared_csv`).
+    """
+    spec = DatasetSpec(table, table, lat, lon, table)
+    return audit_frame(spark, [ingest_frame(spark, spec, scan_undeclared_csv(spark, path), namespace)])
+
+
 def refresh_all(spark: SparkSession, input_root: str, namespace: str, fmt: str = "csv", datasets=ALL_DATASETS) -> DataFrame:
     """Open all inputs, reset the namespace, rebuild every dataset table; return the audit rows.
 

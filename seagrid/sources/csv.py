@@ -3,7 +3,8 @@
 Reads always take the header from each file. With a declared schema the header
 is checked against it (`enforceSchema=false`), so a file whose columns are
 reordered fails the read instead of being matched by position. Without a
-schema, types are inferred from a distributed pass over all values.
+schema, types are inferred from a distributed pass over all values, and the
+headers of all files must then agree with the first.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def scan_csv_directory(spark: SparkSession, path: str, schema: T.StructType | No
     Nested schema columns are read as JSON text and parsed.
     """
     if schema is None:
-        return _reader(spark, None).load(path)
+        inferred = _reader(spark, None).load(path).schema
+        return _reader(spark, None).options(inferSchema="false", enforceSchema="false").schema(inferred).load(path)
     flat, nested = _text_schema(schema)
     return _parse_nested(_reader(spark, flat).load(path), nested)
 
@@ -66,6 +68,60 @@ def scan_csv_file(spark: SparkSession, path: str, schema: T.StructType | None =
     return scan_csv_directory(spark, path, schema)
 
 
+def _text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file or folder with every column as text, named by the header."""
+    plain = {k: v for k, v in CSV_OPTIONS.items() if not k.startswith("timestamp")}
+    reader = spark.read.format("csv").options(**plain)
+    return reader.option("enforceSchema", "false").schema(reader.load(path).schema).load(path)
+
+
+def scan_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV whose header has the declared columns in any order, or lacks some.
+
+    Declared columns get their types; others are text. All files of a folder
+    must have the same header.
+    """
+    flat, nested = _text_schema(schema)
+    declared = {f.name: f for f in flat.fields}
+    names = _text_columns(spark, path).columns
+    found = T.StructType([declared.get(n, T.StructField(n, T.StringType())) for n in names])
+    return _parse_nested(_reader(spark, found).load(path), {n: t for n, t in nested.items() if n in names})
+
+
+WHOLE_NUMBER = r"^[+-]?[0-9]{1,18}$"
+NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+
+
+def scan_undeclared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV whose columns nobody declared, with types that hold for all of its values.
+
+    A column is bigint if all values are whole numbers of up to 18 digits, double
+    if all are numbers, timestamp if all are dates or date-times (in UTC where
+    no offset is given), else text. How large the numbers are makes no
+    difference; empty fields are null and a column of nothing else is text.
+    """
+    rows = _text_columns(spark, path)
+    quoted = [F.col(f"`{c}`") for c in rows.columns]
+
+    def moment(c):
+        zone = F.when(c.rlike(r"[T ].*(Z|[+-][0-9]{2}:?[0-9]{2})$"), "").when(c.rlike("[T ]"), "Z").otherwise("T00:00:00Z")
+        return F.concat(c, zone).try_cast("timestamp")
+
+    tests = {
+        "bigint": (lambda c: c.rlike(WHOLE_NUMBER), lambda c: c.try_cast("bigint")),
+        "double": (lambda c: c.rlike(NUMBER), lambda c: c.try_cast("double")),
+        "timestamp": (lambda c: c.rlike(DATE_TIME) & moment(c).isNotNull(), moment),
+    }
+    wrong = [F.count_if(c.isNotNull() & ~test(c)).alias(f"{i} {kind}") for i, c in enumerate(quoted) for kind, (test, _) in tests.items()]
+    found = rows.agg(*[F.count(c).alias(f"{i} values") for i, c in enumerate(quoted)], *wrong).first()
+    columns = []
+    for i, (name, c) in enumerate(zip(rows.columns, quoted, strict=True)):
+        kind = next((k for k in tests if found[f"{i} values"] and not found[f"{i} {k}"]), None)
+        columns.append((tests[kind][1](c) if kind else c).alias(name))
+    return rows.select(*columns)
+
+
 def infer_csv_schema(spark: SparkSession, path: str) -> T.StructType:
     """Column types of a CSV file or folder, derived from a pass over all its values."""
     return _reader(spark, None).load(path).schema

@@ -34,6 +34,8 @@ BINS = BANDS * BAND_ROWS
 #: Equal bins, of BINS, that a pair must have before its full sets are compared. At a similarity of 0.85
 #: a pair has 106 on average with a deviation of 4, so fewer than 80 happen once in ten billion pairs.
 LEAST_EQUAL_BINS = 80
+#: Least similarity whose pairs are found: one in 20,000 has no equal band at 80 percent.
+LEAST_PERCENT = 80
 #: Hubs per bucket in the first and the second round of stars.
 HUBS = (1, 6)
 #: Bits of the map that tells most unwanted rows before they are shuffled; 8 MB.
@@ -237,7 +239,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     (whether the row has that id). Documents without words, null texts included,
     are linked with nothing. Rows with equal ids are kept or not together; a
     null id is never the smallest unless its group has no other, and then kept.
+    The bands find pairs from 80 percent on, so lower values raise ValueError.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"links below {LEAST_PERCENT} percent can't be found reliably, got {percent}")
     docs = docs.select("doc_id", "text")
     signed = materialize(sign_documents(docs), "neardup_signatures")
     worded = signed.where(F.col("node").isNotNull())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import random
 import re
 
@@ -80,3 +82,9 @@ def test_the_bit_map_loses_no_wanted_row_and_tells_most_others(spark):
     found = possibly_in(rows.unionByName(edges), "text_hash", wanted.select(F.col("text_hash").alias("hash")))
     ids = {r["id"] for r in found.select("id").collect()}
     assert {*range(0, 2000, 10), -1, -2, -3, -4} <= ids and len(ids) < 220
+
+
+def test_similarities_that_bands_would_miss_are_rejected(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id bigint, text string")
+    with pytest.raises(ValueError, match="80 percent"):
+        neardup.near_duplicates(docs, percent=55)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
-
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from seagrid.llm.components import connected
@@ -87,4 +86,4 @@ def test_the_bit_map_loses_no_wanted_row_and_tells_most_others(spark):
 def test_similarities_that_bands_would_miss_are_rejected(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id bigint, text string")
     with pytest.raises(ValueError, match="80 percent"):
-        neardup.near_duplicates(docs, percent=55)
+        near_duplicates(docs, percent=55)

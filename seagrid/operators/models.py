@@ -1,5 +1,5 @@
-"""Learned and statistical map products: concentration model, hotspot clusters,
-sensor anomaly scores and an interpolated sea temperature surface.
+"""Learned and statistical map products: concentration model, sensor anomaly
+scores and an interpolated sea temperature surface.
 
 Model fitting uses Spark ML estimators over distributed DataFrames; per-platform
 statistics come from approximate percentiles aggregated per platform.
@@ -11,7 +11,6 @@ import math
 from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,44 +104,6 @@ def predict_microplastic_concentration_job(spark: SparkSession, root: str) -> Da
     return predict_concentration(tables.mp_samples(spark, root))
 
 
-def cluster_hotspots(samples: DataFrame, k: int = 12, seed: int = 11) -> DataFrame:
-    """Cluster valid sample positions on the sphere (k-means on unit vectors).
-
-    Returns one row per sample: cluster_id, the cluster centre as latitude and
-    longitude, the cluster's size and its mean concentration.
-    """
-    used = filter_valid_positions(samples, "Latitude", "Longitude")
-    ux, uy, uz = _unit_vector(F.col("Latitude"), F.col("Longitude"))
-    pts = VectorAssembler(inputCols=["ux", "uy", "uz"], outputCol="features").transform(
-        used.select("sample_id", "Latitude", "Longitude", "particles_per_m3", ux.alias("ux"), uy.alias("uy"), uz.alias("uz"))
-    )
-    n = pts.limit(k).count()
-    if n == 0:
-        return used.select("sample_id").withColumns({"cluster_id": F.lit(None).cast("int")})
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster_id").fit(pts)
-    assigned = model.transform(pts)
-    centre = assigned.groupBy("cluster_id").agg(
-        F.avg("ux").alias("cx"), F.avg("uy").alias("cy"), F.avg("uz").alias("cz"),
-        F.count(F.lit(1)).alias("cluster_samples"),
-        F.avg(number_or_null("particles_per_m3")).alias("cluster_mean_particles_per_m3"),
-    )
-    centre = centre.select(
-        "cluster_id", "cluster_samples", "cluster_mean_particles_per_m3",
-        F.degrees(F.atan2("cz", F.sqrt(F.col("cx") ** 2 + F.col("cy") ** 2))).alias("centre_lat"),
-        F.degrees(F.atan2("cy", "cx")).alias("centre_lon"),
-    )
-    out = assigned.join(centre, "cluster_id").select(
-        "sample_id", F.col("cluster_id").cast("int").alias("cluster_id"), "centre_lat", "centre_lon",
-        "cluster_samples", "cluster_mean_particles_per_m3",
-        great_circle_nm("Latitude", "Longitude", "centre_lat", "centre_lon").alias("distance_to_centre_nm"),
-    )
-    return out
-
-
-def cluster_sample_hotspots_job(spark: SparkSession, root: str) -> DataFrame:
-    return cluster_hotspots(tables.mp_samples(spark, root))
-
-
 # Weather sensors scored for anomalies, with the values treated as faults rather than readings.
 ANOMALY_SENSORS = ["air_temp_c", "pressure_hpa", "wind_speed_kn", "humidity_pct"]
 MAD_TO_SIGMA = 1.4826

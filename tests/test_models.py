@@ -1,4 +1,4 @@
-"""Held-out quality of the concentration model, sketch accuracy, clusters, anomaly scores, surface."""
+"""Held-out quality of the concentration model, sketch accuracy, anomaly scores, surface."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from seagrid.operators.grid import approx_cells_per_platform, cell_coverage_per_platform
 from seagrid.operators.models import (
     ANOMALY_SENSORS,
-    cluster_hotspots,
     interpolate_surface,
     predict_concentration,
     sensor_anomaly_scores,
@@ -52,16 +51,6 @@ def test_approximate_cells_within_bounds(spark, odd):
         assert abs(est - true) <= 0.05 * true
 
 
-def test_clusters_cover_every_valid_sample(spark, odd):
-    samples = tables.mp_samples(spark, odd)
-    out = cluster_hotspots(samples, k=6)
-    valid = samples.where(F.col("Latitude").between(-90, 90) & F.col("Longitude").between(-180, 180) & ~F.isnan("Latitude") & ~F.isnan("Longitude"))
-    assert out.count() == valid.count()
-    assert out.select("cluster_id").distinct().count() <= 6
-    for r in out.select("centre_lat", "centre_lon").distinct().collect():
-        assert -90 <= r["centre_lat"] <= 90 and -180 <= r["centre_lon"] <= 180
-
-
 def test_anomaly_scores_flag_injected_faults(spark):
     rows = [(i, "RB-1", None, None, 10.0, 10.0, 15.0 + (i % 5) * 0.1, 1010.0 + (i % 7), 10.0 + (i % 3), 90.0, 70.0, "good", "f", None) for i in range(200)]
     rows.append((999, "RB-1", None, None, 10.0, 10.0, 15.2, 400.0, 11.0, 90.0, 70.0, "good", "f", None))

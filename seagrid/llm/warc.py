@@ -1,7 +1,7 @@
 """Derivatives of web captures: metadata and plain-text records linked to their responses.
 
 For each response record a `metadata` record describes the capture (status,
-content type, links and the digests found) and, for HTML and plain text, a
+content type, title, HTTP header fields and links) and, for HTML and plain text, a
 `conversion` record holds its text. Both name the response in WARC-Refers-To and
 keep its target, date and payload digest.
 """
@@ -23,14 +23,20 @@ SCHEMA = (
     "record_type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
     "source_headers map<string,string>, payload_digest string, block_digest string, content_length bigint, content string"
 )
-#: Elements whose content is no text, and elements that end a line.
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+#: Elements whose content is no text; "" stands for comments.
+CLOSING = {"": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head")
+}
+OPENING = re.compile(r"<!--|<(script|style|noscript|template|head)\b", re.I)
+#: Elements that end a line.
 BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b[^>]*>",
     re.I,
 )
-TAG, BLANKS, LINK = re.compile(r"<[^>]*>"), re.compile(r"[^\S\n]+"), re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
-TITLE, CHARSET = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I), re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+TAG, BLANKS = re.compile(r"<[^>]*>"), re.compile(r"[^\S\n]+")
+ANCHOR, LINK = re.compile(r"<a\b[^>]*>", re.I), re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
+CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
 def digest(block: bytes) -> str:
@@ -49,13 +55,49 @@ def headers(lines: list[bytes]) -> dict[str, str]:
     return found
 
 
+def without_hidden(page: str) -> str:
+    """A page without comments, scripts and other elements that show no text; unclosed ones stay.
+
+    Once an element isn't closed up to the end of the page, its kind isn't looked
+    for again, so the time grows with the length of the page.
+    """
+    kept, done, unclosed = [], 0, set()
+    opening = OPENING.search(page)
+    while opening:
+        name, at = (opening[1] or "").casefold(), opening.end()
+        closing = None if name in unclosed else CLOSING[name].search(page, at)
+        if closing:
+            kept += [page[done : opening.start()], " "]
+            done = at = closing.end()
+        else:
+            unclosed.add(name)
+        opening = OPENING.search(page, at)
+    return "".join(kept) + page[done:]
+
+
 def page_text(page: str) -> str:
     """Visible text of an HTML page, one line per block element."""
-    text = html.unescape(TAG.sub(" ", BREAK.sub("\n", HIDDEN.sub(" ", page))))
+    page = without_hidden(page)
+    # Behind the last ">" no tag ends, and looking for one there would take long.
+    end = page.rfind(">") + 1
+    text = html.unescape(TAG.sub(" ", BREAK.sub("\n", page[:end])) + page[end:])
     lines = (BLANKS.sub(" ", line).strip() for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str | None:
+    """The title of an HTML page; none without a closing tag."""
+    opening = TITLE.search(page, 0, page.rfind(">") + 1)
+    closing = opening and TITLE_END.search(page, opening.end())
+    return " ".join(html.unescape(page[opening.end() : closing.start()]).split()) if closing else None
+
+
+def page_links(page: str) -> list[str]:
+    """Targets of the links of an HTML page, each once."""
+    found = (LINK.search(anchor) for anchor in ANCHOR.findall(page + ">"))
+    return list(dict.fromkeys(html.unescape(link[1]) for link in found if link))
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The derivatives of one WARC record; none for anything but a response with an id."""
     top, _, block = (record or b"").partition(b"\r\n\r\n")
@@ -75,15 +117,15 @@ def derive(record: bytes | None) -> list[dict]:
     except LookupError:
         body = payload.decode("utf-8", "replace")
     is_page = kind in ("text/html", "application/xhtml+xml")
-    title = TITLE.search(body) if is_page else None
     facts = {
         "status": status.decode("latin-1"),
         "payloadType": kind,
         "payloadLength": str(len(payload)),
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
+        "title": page_title(body) if is_page else None,
     }
     lines = [f"{k}: {v}" for k, v in facts.items() if v]
-    lines += [f"outlink: {html.unescape(u)}" for u in dict.fromkeys(LINK.findall(body))] if is_page else []
+    lines += [f"sourceHeader: {k}: {' '.join(v.split())}" for k, v in http.items()]
+    lines += [f"outlink: {link}" for link in page_links(body)] if is_page else []
     made = [("metadata", "application/warc-fields", "\r\n".join(lines) + "\r\n")]
     if is_page or kind == "text/plain":
         made.append(("conversion", "text/plain", page_text(body) if is_page else body))

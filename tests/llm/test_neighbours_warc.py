@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
+import time
 
 import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from seagrid.llm import neighbours, warc
 
@@ -83,3 +88,24 @@ def test_derivatives_refer_to_their_response(spark, scratch):
     warc.write_warc(warc.build_derivatives(table), f"{scratch}/w")
     blob = b"".join(gzip.open(f"{scratch}/w/{f}").read() for f in os.listdir(f"{scratch}/w") if f.endswith(".gz"))
     assert blob.count(b"WARC/1.1\r\n") == 5 and b"WARC-Refers-To: <urn:uuid:1>\r\n" in blob
+    assert blob.count(b"\r\nsourceHeader: set-cookie: a, b\r\n") == 3
+
+
+# The same by plain patterns, which take long on unclosed elements.
+HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+
+
+@given(st.lists(st.sampled_from(["<script>", "</script >", "<HEAD a=1>", "</head>", "<!--", "-->", "<style", ">", "<", "a", "\n", "<title>", "</title>", "ſ"]), max_size=30).map("".join))
+def test_hidden_elements_and_tags_are_those_of_plain_patterns(page):
+    assert warc.without_hidden(page) == HIDDEN.sub(" ", page)
+    plain = warc.html.unescape(warc.TAG.sub(" ", warc.BREAK.sub("\n", HIDDEN.sub(" ", page))))
+    assert warc.page_text(page).split() == plain.split()
+    title = re.search(r"<title\b[^>]*>(.*?)</title", page, re.S | re.I)
+    assert warc.page_title(page) == (" ".join(title[1].split()) if title else None)
+
+
+@pytest.mark.parametrize("part", ["<script>", "<!--", "<", "<a ", "<title", "<title>", "<p", "<a href ", "<head><style>"])
+def test_a_megabyte_of_unclosed_tags_takes_seconds(part):
+    start = time.process_time()
+    assert len(warc.derive(record(page=part * (1_000_000 // len(part))))) == 2
+    assert time.process_time() - start < 10

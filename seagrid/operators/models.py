@@ -20,6 +20,7 @@ from seagrid.functions.positions import great_circle_nm, snap
 from seagrid.functions.timeparts import MICROS_PER_DAY, micros
 from seagrid.operators.grid import number_or_null
 from seagrid.operators.positions import filter_valid_positions
+from seagrid.operators.quantiles import exact_median
 from seagrid.operators.sequences import latest_per_key
 from seagrid.plans.workspace import materialize
 from seagrid.sources import tables
@@ -95,7 +96,7 @@ def predict_concentration(samples: DataFrame, scoring_start: str = SCORING_START
         model = _model_pipeline(max_iter, seed).fit(train).transform(scored)
         pred = model.select("sample_id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("p"))
     else:
-        median = train.select(F.median(F.expm1("y")).alias("m")).first()["m"]
+        median = exact_median(train.select(F.expm1("y")))
         pred = scored.select("sample_id", F.lit(median).cast("double").alias("p"))
     return pred.select("sample_id", F.col("p").alias("predicted_particles_per_m3"))
 

@@ -147,6 +147,11 @@ def _set_aside(spark: SparkSession, namespace: str, table: str, before: dict[str
     return restore
 
 
+def set_aside(spark: SparkSession, namespace: str, table: str) -> None:
+    """Make room for a view under a published name: an ordinary table there becomes a version."""
+    _set_aside(spark, namespace, table, {table: current_version(spark, namespace, table)})
+
+
 def _is_view(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.getTable(f"{check_namespace(namespace)}.{_check_table(table)}").tableType == "VIEW"
 

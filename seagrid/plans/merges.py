@@ -1,8 +1,7 @@
 """Keyed merges into published tables: corrected messages and re-delivered samples.
 
-A merge is a union of the current table and the new rows followed by one
-aggregation per key, so it is deterministic, order-independent and idempotent:
-merging the same deliveries again, in any order or split, gives the same table.
+Merging corrections again, in any order or split, gives the same table, and only
+the parts that they change are rewritten. Merging samples again changes nothing.
 """
 
 from __future__ import annotations
@@ -10,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seagrid.operators.sequences import latest_per_key
 from seagrid.plans import catalog
+from seagrid.plans.keyed import merge_latest
 from seagrid.plans.workspace import new_namespace
 from seagrid.sources import tables
 from seagrid.sources.uploads import UPLOAD_TYPES, parse_uploads
@@ -20,17 +19,10 @@ from seagrid.sources.uploads import UPLOAD_TYPES, parse_uploads
 MP_DELIVERED = [c for c in UPLOAD_TYPES["mp"] if c != "sample_id"]
 
 
-def upsert_latest(target: DataFrame | None, updates: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per key: the row with the greatest version among the table and the updates."""
-    rows = updates if target is None else target.unionByName(updates)
-    return latest_per_key(rows, key, version).select(*updates.columns)
-
-
 def merge_met_corrections(spark: SparkSession, deliveries: DataFrame, namespace: str, table: str = "met_current") -> DataFrame:
     """Merge a delivery of weather messages into the table keyed by obs_id; the later receipt wins."""
     catalog.ensure_namespace(spark, namespace)
-    target = catalog.read_table(spark, namespace, table) if catalog.table_exists(spark, namespace, table) else None
-    catalog.write_table_overwrite(upsert_latest(target, deliveries, "obs_id", "received_at"), namespace, table)
+    merge_latest(deliveries, namespace, table, "obs_id", "received_at")
     return catalog.read_table(spark, namespace, table)
 
 

@@ -8,9 +8,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from seagrid.operators import simplify
 from seagrid.operators.grid import cell_key
 from seagrid.operators.regions import connected_regions
 from seagrid.operators.simplify import simplify_tracks
+from seagrid.plans.workspace import materialize
 
 
 def _bfs_regions(cells):
@@ -99,6 +101,21 @@ def test_simplify_in_distributed_rounds(spark):
     assert got == expected
 
 
+def test_simplify_keeps_the_same_points_wherever_segments_are_finished(spark):
+    df, expected = _tracks(spark)
+    for limit in (0, 50):
+        got = {(r["leg_no"], r["platform_code"], r["obs_id"]) for r in simplify_tracks(df, 0.05, limit).collect()}
+        assert got == expected
+
+
+def test_simplify_needs_no_round_per_kept_point(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(simplify, "materialize", lambda df, purpose: written.append(purpose) or materialize(df, purpose))
+    df, expected = _tracks(spark)
+    assert simplify_tracks(df, 0.05).count() == len(expected)
+    assert len(written) <= 4
+
+
 def test_microplastic_regions_on_the_odd_tables(spark):
     from seagrid.operators.regions import OCCUPIED_MP_CELLS_SQL, cell_connected_regions_job
     from tests.conftest import data_root

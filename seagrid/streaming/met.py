@@ -274,13 +274,15 @@ def _upsert_table(store: BatchStore, name: str, schema: T.StructType, key: list[
     """A foreachBatch function that merges each batch's updates into a versioned table by key.
 
     The tables kept this way are bounded by their key (platforms, or the cells
-    of the 1° grid), so each version is written as `partitions` files.
+    of the 1° grid), so each version is written as `partitions` files. Only the
+    merged rows are brought together for that; the updates and the merge keep
+    their own tasks.
     """
 
     def batch(updates: DataFrame, batch_id: int) -> None:
         prev = store.last_committed_before(batch_id)
         current = store.state(name, prev, schema)
-        store.write_state(name, merge(current, updates).coalesce(partitions), batch_id)
+        store.write_state(name, merge(current, updates).repartition(partitions), batch_id)
         store.commit(batch_id)
 
     return batch
@@ -322,8 +324,8 @@ def start_cell_counts(stream: DataFrame, base: str, checkpoint: str, available_n
     store = BatchStore(stream.sparkSession, base)
 
     def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-        kept = current.join(updates.select("cell_lat", "cell_lon"), ["cell_lat", "cell_lon"], "left_anti")
-        return kept.unionByName(updates.select("cell_lat", "cell_lon", "n_obs"))
+        # An update holds the cell's count so far, which never falls.
+        return current.unionByName(updates).groupBy("cell_lat", "cell_lon").agg(F.max("n_obs").alias("n_obs"))
 
     fn = _upsert_table(store, "cells", CELL_SCHEMA, ["cell_lat", "cell_lon"], merge)
     writer = counts.writeStream.outputMode("update").foreachBatch(fn).option("checkpointLocation", checkpoint)

@@ -11,9 +11,14 @@ import math
 import os
 import random
 import time
+from collections import Counter
+
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from seagrid.sources.tables import MET_OBS_SCHEMA
 from seagrid.streaming import met as met_stream
+from seagrid.streaming.store import BatchStore
 
 T0 = datetime.datetime(2022, 1, 10, 0, 0, 0)
 
@@ -151,6 +156,24 @@ def test_latest_position_and_cell_counts(spark, scratch):
     assert got == {k: v[0] for k, v in want.items()}
 
 
+def test_cell_counts_hold_every_valid_row(spark, scratch):
+    rows = _replay(spark, scratch, lambda s, c: met_stream.start_cell_counts(s, f"{scratch}/cells", c))
+    want = Counter((math.floor(r[4] + 0.5), math.floor(r[5] + 0.5)) for r in rows if _valid(r))
+    got = met_stream.cell_counts(spark, f"{scratch}/cells").collect()
+    assert len(got) == len(want) and {(r["cell_lat"], r["cell_lon"]): r["n_obs"] for r in got} == want
+
+
+def test_updates_of_a_kept_table_are_computed_in_their_own_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    updates = spark.range(0, 8, 1, 4).select(F.col("id").cast("double").alias("cell_lat"), F.lit(0.0).alias("cell_lon"), task("id").alias("n_obs"))
+    store = BatchStore(spark, f"{scratch}/kept")
+    upsert = met_stream._upsert_table(store, "cells", met_stream.CELL_SCHEMA, ["cell_lat"], lambda current, new: current.unionByName(new))
+    upsert(updates, 0)
+    kept = store.state("cells", 0, met_stream.CELL_SCHEMA)
+    assert kept.count() == 8 and len(kept.inputFiles()) == 1
+    assert kept.select("n_obs").distinct().count() == 4
+
+
 def test_delivered_files_are_parsed_once_across_restarts(spark, scratch):
     from seagrid.sources.uploads import EXPECTED_HEADERS, parse_uploads
     from seagrid.streaming import uploads as upload_stream

@@ -30,12 +30,16 @@ REJECTED_SCHEMA = T.StructType(
 )
 
 
-def read_delivered_files(spark: SparkSession, incoming_root: str, folder: str = "incoming/met", files_per_trigger: int = 10) -> DataFrame:
-    """New files of `<incoming_root>/<folder>` as (file_path, text); file_path is relative to the root."""
+def read_delivered_files(spark: SparkSession, incoming_root: str, folder: str = "incoming/met", bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """New files of `<incoming_root>/<folder>` as (file_path, text); file_path is relative to the root.
+
+    A micro-batch is bounded by its bytes. Delivered files are small, so a bound on their
+    number would make a backlog of many files take as many micro-batches.
+    """
     raw = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .load(f"{incoming_root.rstrip('/')}/{folder}")
     )
     path = F.regexp_extract(F.col("_metadata.file_path"), f"({folder}/.*)$", 1)

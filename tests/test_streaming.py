@@ -202,3 +202,17 @@ def test_delivered_files_are_parsed_once_across_restarts(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     rejected = upload_stream.rejected_rows(spark, out).collect()
     assert [(r["file_path"], r["line_no"], r["reason"]) for r in rejected] == [("incoming/met/b.txt", 3, "field_count")]
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch):
+    from seagrid.streaming import uploads as upload_stream
+
+    watched = f"{scratch}/root/incoming/met"
+    os.makedirs(watched)
+    for i in range(25):
+        with open(f"{watched}/{i}.csv", "w", encoding="utf-8") as f:
+            f.write(f"obs_id,platform_code\n{i},RB-1\n")
+    stream = upload_stream.read_delivered_files(spark, f"{scratch}/root")
+    upload_stream.start_upload_ingest(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert upload_stream.parsed_rows(spark, f"{scratch}/out").count() == 25
+    assert BatchStore(spark, f"{scratch}/out").committed().count() == 1
